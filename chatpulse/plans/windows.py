@@ -196,7 +196,7 @@ WITH lexicon AS (
   SELECT list(DISTINCT lower(value)) AS terms FROM lexicon_lines WHERE value IS NOT NULL
 ),
 tokenised AS (
-  SELECT msg_id, ts, channel, sender, text,
+  SELECT msg_id, ts, channel, sender, login, hostname, text,
          CASE WHEN text = '' THEN ['']
               WHEN rtrim(text, ' ') = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(lower(text), ' '), ' ') END AS tokens
@@ -207,7 +207,7 @@ term_seq AS (
   FROM tokenised t, lexicon l
 ),
 matched AS (
-  SELECT msg_id, ts, channel, sender, text, tokens,
+  SELECT msg_id, ts, channel, sender, login, hostname, text, tokens,
          list_filter(seq, lambda x, i: list_position(seq, x) = i) AS matches
   FROM term_seq
 ),
