@@ -72,3 +72,27 @@ def directory_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return (s.groupBy("name")
             .agg(F.count_distinct("snapshot_id").alias("snapshots"), F.min("pos").alias("best_pos"),
                  F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")))
+
+
+def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topics added to or removed from the followed set, snapshot after snapshot.
+
+    Parsable snapshots are ordered by fetch time, then id; each is compared
+    with the one before it.  The previous snapshot is found per UTC day with
+    one carried row per day; the comparison itself is two anti joins.
+    """
+    from chatpulse.functions import windows as W
+    from chatpulse.operators import sequence as sq
+    parsed = parsed_snapshots(spark, data_dir)
+    ok = parsed.where(F.col("status") == F.lit(js.OK)).select("snapshot_id", "fetched_at")
+    pairs = (sq.with_previous(ok, [], ["fetched_at", "snapshot_id"], ["snapshot_id"],
+                              W.utc_day(F.col("fetched_at")))
+             .where(F.col("prev_snapshot_id").isNotNull())
+             .select("snapshot_id", "prev_snapshot_id"))
+    subs = dr.subscriptions(dr.slots(parsed)).select("snapshot_id", "topic")
+    now = pairs.join(subs, "snapshot_id")
+    before = pairs.join(subs.withColumnRenamed("snapshot_id", "prev_snapshot_id"), "prev_snapshot_id")
+    keys = ["snapshot_id", "prev_snapshot_id", "topic"]
+    added = now.join(before, keys, "left_anti").withColumn("change", F.lit("added"))
+    removed = before.join(now, keys, "left_anti").withColumn("change", F.lit("removed"))
+    return added.select(*keys, "change").unionByName(removed.select(*keys, "change"))
