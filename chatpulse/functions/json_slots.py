@@ -65,18 +65,18 @@ def name_slots(doc) -> list[tuple[str | None, bool, str]]:
     text otherwise; ``json`` is always the JSON text.
     """
     out: list[tuple[str | None, bool, str]] = []
-    stack = [(doc, False)]
+    # Pre-order walk: a (key, value) pair is reported before anything inside
+    # its value and before the pairs that follow it.
+    stack: list[tuple[str | None, object, bool]] = [(None, doc, False)]
     while stack:
-        node, in_channel = stack.pop()
+        key, node, in_channel = stack.pop()
+        if key is not None and in_channel and key == "name":
+            out.append(_slot(node))
+        inside = in_channel or key == "channel"
         if isinstance(node, _Object):
-            children = []
-            for key, value in node:
-                if in_channel and key == "name":
-                    out.append(_slot(value))
-                children.append((value, in_channel or key == "channel"))
-            stack.extend(reversed(children))
+            stack.extend((k, v, inside) for k, v in reversed(node))
         elif isinstance(node, list):
-            stack.extend((v, in_channel) for v in reversed(node))
+            stack.extend((None, v, inside) for v in reversed(node))
     return out
 
 

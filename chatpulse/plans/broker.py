@@ -79,7 +79,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str, block: int = OFFSET_BL
 # ---------------------------------------------------------------- reference SQL
 
 DECODED_MESSAGES_SQL = """
-SELECT DISTINCT topic, "partition", "offset", decode(key) AS channel, decode(value) AS text,
+SELECT DISTINCT topic, "partition", "offset", try(decode(key)) AS channel, try(decode(value)) AS text,
        "timestamp" AS ts
 FROM topic_log
 WHERE key IS NOT NULL AND value IS NOT NULL
