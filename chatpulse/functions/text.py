@@ -29,12 +29,14 @@ def lowered(text: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Split lower-cased ``text`` at single spaces like Java's ``split(" ")``."""
-    low = F.lower(text)
-    trimmed = F.rtrim(low)
-    return (F.when(low == F.lit(""), F.array(F.lit("")))
-            .when(trimmed == F.lit(""), empty_strings())
-            .otherwise(F.split(trimmed, " ", -1)))
+    """Split lower-cased ``text`` at single spaces like Java's ``split(" ")``.
+
+    Lower-casing never changes spaces, so the only case ``split`` gets wrong,
+    a non-empty text of only spaces, is decided on the raw text and the text
+    is lower-cased once.  The empty text splits into one empty token.
+    """
+    only_spaces = (text != F.lit("")) & (F.rtrim(text) == F.lit(""))
+    return F.when(only_spaces, empty_strings()).otherwise(F.split(F.rtrim(F.lower(text)), " ", -1))
 
 
 def _is_term(terms: Sequence[str]):

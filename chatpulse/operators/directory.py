@@ -28,11 +28,15 @@ PARSED = T.StructType([
 ])
 
 
-@F.pandas_udf(PARSED)
-def _parse_directory(bodies):
+def _parse_batch(bodies):
     return js.directory_slots(bodies)
 
 
+# Marked non-deterministic so the optimizer never copies the call into both a
+# filter and a projection: each body is parsed exactly once.
+_parse_directory = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+
+
 def parsed(snapshots: DataFrame) -> DataFrame:
     """Snapshots with ``status`` (``ok``, ``missing_body``, ``malformed_body``) and ``slots``."""
     return (snapshots.withColumn("parsed", _parse_directory(F.col("body")))
@@ -43,7 +47,8 @@ def parsed(snapshots: DataFrame) -> DataFrame:
 def slots(parsed_snapshots: DataFrame) -> DataFrame:
     """One row per parsable snapshot and name slot: ``pos`` (from 0), ``name``, ``is_string``, ``json``."""
     keep = [c for c in parsed_snapshots.columns if c not in ("status", "slots")]
-    return (parsed_snapshots.where(F.col("status") == F.lit(js.OK))
+    # Unreadable bodies carry no slots, so exploding them yields no rows.
+    return (parsed_snapshots
             .select(*keep, F.posexplode("slots").alias("pos", "slot"))
             .select(*keep, F.col("pos").cast("long").alias("pos"), "slot.name", "slot.is_string",
                     "slot.json"))
