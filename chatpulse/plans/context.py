@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.functions import text as tx
 from chatpulse.operators import lexicon as lx
+from chatpulse.operators import matching as mt
 from chatpulse.operators import messages as msg
 from chatpulse.sources import tables
 
@@ -42,8 +44,43 @@ class ChatHistory:
         return lx.lexicon_terms(tables.lexicon_lines(self.spark, self.data_dir), self.keep_blank)
 
     @cached_property
+    def inline_terms(self) -> list[str] | None:
+        """The terms as a list when the lexicon is small enough to ship in the plan."""
+        try:
+            return lx.term_list(self.terms_df(), self.max_terms)
+        except lx.LexiconTooLarge:
+            return None
+
+    @property
     def terms(self) -> list[str]:
-        return lx.term_list(self.terms_df(), self.max_terms)
+        if self.inline_terms is None:
+            raise lx.LexiconTooLarge("this job needs the lexicon inside the plan")
+        return self.inline_terms
+
+    # Matching: in-plan hash set for a bounded lexicon, a join beyond the bound.
+
+    def with_matches(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``matches`` (distinct, first-occurrence order)."""
+        if self.inline_terms is not None:
+            return df.withColumn("matches", tx.matches(tx.tokens(F.col(text)), self.inline_terms))
+        return mt.with_matches_by_join(df, self.terms_df(), text)
+
+    def with_hit(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``is_hit``."""
+        if self.inline_terms is not None:
+            return mt.with_hit(df, self.inline_terms, text)
+        return self.with_matches(df, text).withColumn("is_hit", F.size("matches") > 0).drop("matches")
+
+    def with_credited_term(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """Add ``term``, the credited term (NULL for a non-hit)."""
+        if self.inline_terms is not None:
+            return mt.with_credited_term(df, self.inline_terms, text)
+        return (self.with_matches(df, text).withColumn("term", tx.credited_term(F.col("matches")))
+                .drop("matches"))
+
+    def exploded_matches(self, df: DataFrame, text: str = "text") -> DataFrame:
+        """One row per message and each of its distinct matches."""
+        return self.with_matches(df, text).withColumn("term", F.explode("matches")).drop("matches")
 
 
 def with_window_key(df: DataFrame) -> DataFrame:

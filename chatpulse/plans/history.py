@@ -15,14 +15,11 @@ overwrite) and leaves every other file alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.functions import windows as W
-from chatpulse.operators import matching as mt
 from chatpulse.operators import messages as msg
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
@@ -58,10 +55,10 @@ def with_partitions(df: DataFrame) -> DataFrame:
             .withColumn("window_id", (F.unix_micros("window_end") / F.lit(W.MICROS_PER_SECOND)).cast("long")))
 
 
-def chat_tallies(chat: DataFrame, terms: Sequence[str]) -> DataFrame:
+def chat_tallies(chat: DataFrame, matcher: ChatHistory) -> DataFrame:
     """Tallies of a batch of chat rows (rows without a text are left out)."""
     sampled = msg.sampled(msg.usable(chat).select("ts", "channel", "text"))
-    return tl.window_tallies(mt.with_credited_term(sampled, terms))
+    return tl.window_tallies(matcher.with_credited_term(sampled))
 
 
 def report_rows(tallies: DataFrame) -> DataFrame:
@@ -75,12 +72,12 @@ def report_rows(tallies: DataFrame) -> DataFrame:
 
 
 class HistoryReport:
-    """A report table and its tallies under ``root``."""
+    """A report table and its tallies under ``root``; ``matcher`` supplies the lexicon."""
 
-    def __init__(self, spark: SparkSession, root: str, terms: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, matcher: ChatHistory):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.terms = list(terms)
+        self.matcher = matcher
 
     @property
     def tallies_path(self) -> str:
@@ -97,14 +94,14 @@ class HistoryReport:
 
     def build(self, chat: DataFrame) -> None:
         """Write the report of ``chat`` from scratch."""
-        tallies = with_partitions(chat_tallies(chat, self.terms))
+        tallies = with_partitions(chat_tallies(chat, self.matcher))
         self._write(tallies, self.tallies_path, "overwrite")
         stored = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
         self._write(with_partitions(report_rows(stored.drop(*PARTITIONS))), self.report_path, "overwrite")
 
     def merge(self, chat: DataFrame) -> None:
         """Add a batch of new chat; rewrite only the windows it touches."""
-        new = with_partitions(chat_tallies(chat, self.terms))
+        new = with_partitions(chat_tallies(chat, self.matcher))
         old = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
         touched = new.select(*PARTITIONS).distinct()
         merged = (old.join(touched, PARTITIONS, "left_semi").unionByName(new)
@@ -125,6 +122,6 @@ class HistoryReport:
 def history_window_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the stored report over the whole chat history and read it back."""
     history = ChatHistory(spark, data_dir)
-    report = HistoryReport(spark, out_dir or fresh_dir(spark, "history-report"), history.terms)
+    report = HistoryReport(spark, out_dir or fresh_dir(spark, "history-report"), history)
     report.build(history.chat())
     return report.read()

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from chatpulse.functions import records as rec
 from chatpulse.functions import text as tx
 from chatpulse.functions import windows as W
-from chatpulse.operators import matching as mt
 from chatpulse.operators import messages as msg
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
+from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 
 
 def lexicon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +34,20 @@ def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's distinct lexicon terms, in order of first appearance."""
     h = ChatHistory(spark, data_dir)
-    return h.messages().select("msg_id", tx.matches(tx.tokens(F.col("text")), h.terms).alias("matches"))
+    return h.with_matches(h.messages()).select("msg_id", "matches")
 
 
 def hit_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat rows that hold at least one lexicon term as a whole word."""
     h = ChatHistory(spark, data_dir)
     chat = msg.usable(h.chat())
-    return mt.with_hit(chat, h.terms).where("is_hit").drop("is_hit")
+    return h.with_hit(chat).where("is_hit").drop("is_hit")
 
 
 def credited_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit message with the one term it is credited to (its last match)."""
     h = ChatHistory(spark, data_dir)
-    return (mt.with_credited_term(h.messages(), h.terms).where(F.col("term").isNotNull())
+    return (h.with_credited_term(h.messages()).where(F.col("term").isNotNull())
             .select("msg_id", "channel", "ts", "term"))
 
 
@@ -77,8 +77,7 @@ def term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     last match it is.
     """
     h = ChatHistory(spark, data_dir)
-    m = tx.matches(tx.tokens(F.col("text")), h.terms)
-    exploded = (h.messages().select("channel", m.alias("matches"))
+    exploded = (h.with_matches(h.messages().select("channel", "text")).select("channel", "matches")
                 .select("channel", F.size("matches").alias("k"), F.posexplode("matches").alias("pos", "term")))
     per_term = (exploded.groupBy("term")
                 .agg(F.count(F.lit(1)).alias("hits"),
@@ -97,9 +96,8 @@ def daily_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     two-step partial aggregate instead of one expanded aggregate.
     """
     h = ChatHistory(spark, data_dir)
-    m = tx.matches(tx.tokens(F.col("text")), h.terms)
-    base = h.messages("sender").select(W.utc_day(F.col("ts")).alias("day"), "channel", "sender",
-                                       m.alias("matches"))
+    base = h.with_matches(h.messages("sender")).select(W.utc_day(F.col("ts")).alias("day"), "channel",
+                                                       "sender", "matches")
     counts = (base.groupBy("day", "channel")
               .agg(F.count(F.lit(1)).alias("messages"),
                    F.count_if(F.size("matches") > 0).alias("hits"),
@@ -130,7 +128,7 @@ def approx_top_terms(spark: SparkSession, data_dir: str, k: int = 20,
     task, so memory stays bounded however long the history is.
     """
     h = ChatHistory(spark, data_dir)
-    used = mt.exploded_matches(h.messages(), h.terms).select("term")
+    used = h.exploded_matches(h.messages()).select("term")
     top = used.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return (top.select(F.explode("top").alias("t"))
             .select(F.col("t.item").alias("term"), F.col("t.count").cast("double").alias("hits")))
@@ -167,7 +165,6 @@ def rank_rows(df: DataFrame, group: list[str], order: list, limit: int, name: st
 # DuckDB statements of the queries above (exact ones only), over views named
 # after the stored tables; the shared CTEs tokenise with list functions.
 
-from chatpulse.plans.windows import MATCHED_MESSAGES_SQL  # noqa: E402
 
 LEXICON_TERMS_SQL = """
 SELECT lower(value) AS term, min(line_no) AS first_line

@@ -77,8 +77,3 @@ def asof_subscribed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(subs, ["snapshot_id"])
             .where(rec.topic_of(F.col("channel")) == F.col("topic"))
             .select("window_end", "channel", "snapshot_id", "hits"))
-
-
-# ---------------------------------------------------------------- reference SQL
-
-from chatpulse.plans.windows import MATCHED_MESSAGES_SQL  # noqa: E402

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions import windows as W
-from chatpulse.operators import matching as mt
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
 
@@ -21,7 +20,7 @@ from chatpulse.plans.context import ChatHistory
 
 def hit_counts(history: ChatHistory) -> DataFrame:
     """``window_end, channel, hits`` for every window and channel with a hit."""
-    hits = mt.with_hit(history.sampled(), history.terms).where("is_hit")
+    hits = history.with_hit(history.sampled()).where("is_hit")
     return hits.groupBy("window_end", "channel").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -33,20 +32,20 @@ def message_counts(history: ChatHistory) -> DataFrame:
 
 def credited_counts(history: ChatHistory) -> DataFrame:
     """``window_end, channel, term, n``: hits credited to each term."""
-    credited = mt.with_credited_term(history.sampled(), history.terms)
+    credited = history.with_credited_term(history.sampled())
     return (credited.where(F.col("term").isNotNull())
             .groupBy("window_end", "channel", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
 def containing_counts(history: ChatHistory) -> DataFrame:
     """``window_end, channel, term, n``: hits whose matches include each term."""
-    exploded = mt.exploded_matches(history.sampled(), history.terms)
+    exploded = history.exploded_matches(history.sampled())
     return exploded.groupBy("window_end", "channel", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def tallies(history: ChatHistory) -> DataFrame:
     """``window_end, channel, term, n`` with a NULL term for non-hits."""
-    return tl.window_tallies(mt.with_credited_term(history.sampled(), history.terms))
+    return tl.window_tallies(history.with_credited_term(history.sampled()))
 
 
 def report(history: ChatHistory) -> DataFrame:
@@ -105,7 +104,7 @@ def top_term_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, hits and the share of hits per window and channel."""
     history = ChatHistory(spark, data_dir)
-    flagged = mt.with_hit(history.sampled(), history.terms)
+    flagged = history.with_hit(history.sampled())
     return (flagged.groupBy("window_end", "channel")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if("is_hit").alias("hits"))
@@ -134,7 +133,7 @@ def window_top_terms_global(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """
     from pyspark.sql import Window
     history = ChatHistory(spark, data_dir)
-    per_term = (mt.exploded_matches(history.sampled(), history.terms)
+    per_term = (history.exploded_matches(history.sampled())
                 .groupBy("window_end", "term").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("window_end").orderBy(F.col("n").desc(), F.col("term").asc())
     return (per_term.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -144,7 +143,7 @@ def window_top_terms_global(spark: SparkSession, data_dir: str, k: int = 5) -> D
 def channel_activity_tumbling(spark: SparkSession, data_dir: str, size_s: int = 600) -> DataFrame:
     """Messages and hits per channel in every full window of ``size_s`` seconds."""
     history = ChatHistory(spark, data_dir)
-    flagged = mt.with_hit(history.messages(), history.terms)
+    flagged = history.with_hit(history.messages())
     return (flagged.groupBy(W.tumbling_window_start(F.col("ts"), size_s).alias("window_start"), "channel")
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_hit").alias("hits")))
 
@@ -159,7 +158,7 @@ def sliding_hit_counts(history: ChatHistory, length_s: int = 600, every_s: int =
     if length_s % every_s:
         raise ValueError("the window length must be a multiple of its refresh interval")
     fan_out = length_s // every_s
-    hits = mt.with_hit(history.messages(), history.terms).where("is_hit")
+    hits = history.with_hit(history.messages()).where("is_hit")
     buckets = (hits.groupBy(W.next_boundary(F.col("ts"), every_s).alias("bucket_end"), "channel")
                .agg(F.count(F.lit(1)).alias("hits")))
     step_us = every_s * W.MICROS_PER_SECOND

@@ -1,0 +1,27 @@
+"""Matching by join (for lexicons beyond the in-plan bound) agrees with in-plan matching."""
+
+from __future__ import annotations
+
+import pytest
+
+from chatpulse.plans import windows as wq
+from chatpulse.plans.context import ChatHistory
+from tests.conftest import data_dir, spark_rows
+
+
+@pytest.mark.parametrize("builder", [wq.hit_counts, wq.credited_counts, wq.containing_counts, wq.tallies])
+def test_join_matching_equals_inline(spark, builder):
+    path = data_dir("odd")
+    inline = ChatHistory(spark, path)
+    joined = ChatHistory(spark, path, max_terms=10)
+    assert joined.inline_terms is None
+    assert spark_rows(builder(joined)) == spark_rows(builder(inline))
+
+
+def test_join_matches_keep_order_and_repeats(spark):
+    path = data_dir("odd")
+    inline = ChatHistory(spark, path)
+    joined = ChatHistory(spark, path, max_terms=10)
+    cols = ["msg_id", "text", "matches"]
+    assert spark_rows(joined.with_matches(joined.messages()).select(*cols)) == \
+        spark_rows(inline.with_matches(inline.messages()).select(*cols))
