@@ -54,3 +54,20 @@ def leaders(hit_counts: DataFrame) -> DataFrame:
 def top_terms(term_counts: DataFrame) -> DataFrame:
     """Leading term per window and channel: ``window_end, channel, term, n``."""
     return top_by(term_counts, ["window_end", "channel"], "n", "term")
+
+
+def first_k(df: DataFrame, group: list[str], order: list, k: int, name: str = "rank",
+            spread: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered 1..k in ``name``.
+
+    Two steps, so no task has to sort a whole group: rows are first ranked
+    within ``spread`` hash slices of each group and cut to ``k`` per slice,
+    then the at most ``spread * k`` survivors of a group are ranked together.
+    """
+    from pyspark.sql import Window
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    sliced = df.withColumn("_slice", salt)
+    w1 = Window.partitionBy(*group, "_slice").orderBy(*order)
+    partial = sliced.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_slice")
+    w2 = Window.partitionBy(*group).orderBy(*order)
+    return partial.withColumn(name, F.row_number().over(w2)).where(F.col(name) <= k)

@@ -78,15 +78,16 @@ def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics added to or removed from the followed set, snapshot after snapshot.
 
     Parsable snapshots are ordered by fetch time, then id; each is compared
-    with the one before it.  The previous snapshot is found per UTC day with
-    one carried row per day; the comparison itself is two anti joins.
+    with the one before it.  The previous snapshot is found per ten-minute
+    bucket of fetch time, with one carried row per bucket; the comparison
+    itself is two anti joins.
     """
     from chatpulse.functions import windows as W
     from chatpulse.operators import sequence as sq
     parsed = parsed_snapshots(spark, data_dir)
     ok = parsed.where(F.col("status") == F.lit(js.OK)).select("snapshot_id", "fetched_at")
-    pairs = (sq.with_previous(ok, [], ["fetched_at", "snapshot_id"], ["snapshot_id"],
-                              W.utc_day(F.col("fetched_at")))
+    bucket = F.floor(F.unix_micros("fetched_at") / F.lit(W.SAMPLE_SLIDE_SECONDS * W.MICROS_PER_SECOND))
+    pairs = (sq.with_previous(ok, [], ["fetched_at", "snapshot_id"], ["snapshot_id"], bucket)
              .where(F.col("prev_snapshot_id").isNotNull())
              .select("snapshot_id", "prev_snapshot_id"))
     subs = dr.subscriptions(dr.slots(parsed)).select("snapshot_id", "topic")

@@ -88,7 +88,7 @@ class HistoryReport:
         return f"{self.root}/report"
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        (df.repartition(*PARTITIONS).write.mode(mode)
+        (df.hint("rebalance", *PARTITIONS).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS).parquet(path))
 

@@ -114,10 +114,9 @@ def preview_rows(hit_counts: DataFrame, leaders: DataFrame, top_terms: DataFrame
                  limit: int = 10) -> DataFrame:
     """The first ``limit`` rows of each window's hits, leader and top terms.
 
-    Rows are ordered by channel, then term, in binary order.  Each ranking
-    window holds one window's rows of one result, at most one per channel.
+    Rows are ordered by channel, then term, in binary order; the first rows
+    of each window and result are picked in two steps (see ``first_k``).
     """
-    from chatpulse.plans.messages import rank_rows
     null_term = F.lit(None).cast("string")
     parts = (hit_counts.select("window_end", F.lit("hits").alias("result"), "channel",
                                null_term.alias("term"), F.col("hits").alias("n"))
@@ -125,7 +124,7 @@ def preview_rows(hit_counts: DataFrame, leaders: DataFrame, top_terms: DataFrame
                                          null_term.alias("term"), F.col("hits").alias("n")))
              .unionByName(top_terms.select("window_end", F.lit("top_term").alias("result"),
                                            "channel", "term", "n")))
-    ranked = rank_rows(parts, ["window_end", "result"], [F.col("channel"), F.col("term")], limit)
+    ranked = tl.first_k(parts, ["window_end", "result"], [F.col("channel"), F.col("term")], limit)
     return ranked.select("window_end", "result", F.col("rank").cast("int"), "channel", "term", "n")
 
 

@@ -60,8 +60,9 @@ def governing_snapshots(windows: DataFrame, snapshots: DataFrame) -> DataFrame:
     timeline = (snapshots.select(F.col("fetched_at").alias("t"), F.lit(0).alias("kind"), "snapshot_id")
                 .unionByName(windows.select(F.col("window_end").alias("t"), F.lit(1).alias("kind"),
                                             F.lit(None).cast("long").alias("snapshot_id"))))
-    filled = sq.fill_forward(timeline, ["t", "kind", "snapshot_id"], "snapshot_id",
-                             W.utc_day(F.col("t")), out="governing")
+    # Buckets of one sampling slide: a handful of snapshots and one window each.
+    bucket = F.floor(F.unix_micros("t") / F.lit(W.SAMPLE_SLIDE_SECONDS * W.MICROS_PER_SECOND))
+    filled = sq.fill_forward(timeline, ["t", "kind", "snapshot_id"], "snapshot_id", bucket, out="governing")
     return (filled.where((F.col("kind") == 1) & F.col("governing").isNotNull())
             .select(F.col("t").alias("window_end"), F.col("governing").alias("snapshot_id")))
 

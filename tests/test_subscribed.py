@@ -114,3 +114,38 @@ def test_routed_messages_round_trip(spark):
     con = duck_connection(path)
     sql = "SELECT substr(channel, 2), channel, text, ts FROM chat_lines WHERE text IS NOT NULL"
     assert_same_rows(iq.routed_messages(spark, path), con, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_subscription_changes(spark, folder):
+    path = data_dir(folder)
+    subs = brute_subscriptions(duck_connection(path))
+    order = sorted(subs, key=lambda sid: (subs[sid][0], sid))
+    want = []
+    for prev, cur in zip(order, order[1:]):
+        a, b = set(subs[prev][1]), set(subs[cur][1])
+        want += [(cur, prev, t, "added") for t in b - a] + [(cur, prev, t, "removed") for t in a - b]
+    assert spark_rows(dq.subscription_changes(spark, path)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_rank_history(spark, folder):
+    path = data_dir(folder)
+    con = duck_connection(path)
+    seen = {}
+    for sid, fetched, body in con.sql("SELECT snapshot_id, fetched_at, body FROM directory_snapshots").fetchall():
+        try:
+            doc = json.loads(body, object_pairs_hook=Obj) if body is not None else None
+        except ValueError:
+            continue
+        if doc is None:
+            continue
+        for pos, name in enumerate(_names(doc)):
+            if isinstance(name, str):
+                s = seen.setdefault(name, {"snaps": set(), "best": pos, "times": []})
+                s["snaps"].add(sid)
+                s["best"] = min(s["best"], pos)
+                s["times"].append(int(fetched.timestamp() * 1_000_000))
+    want = sorted(((n, len(s["snaps"]), s["best"], min(s["times"]), max(s["times"])) for n, s in seen.items()),
+                  key=repr)
+    assert spark_rows(dq.directory_rank_history(spark, path)) == want
