@@ -8,11 +8,20 @@ side splits the same slots into connections of 4, 4 and 3 channels.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.functions import json_slots as js
+from chatpulse.functions.json_slots import directory_slots
+
+# The slot walk runs in Python workers.  Shipping its code with the task, by
+# value, means executors need nothing installed beyond PySpark and pandas.
+cloudpickle.register_pickle_by_value(js)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUBSCRIPTION_SLOTS = 11
 SHARD_SIZE = 4
@@ -29,7 +38,7 @@ PARSED = T.StructType([
 
 
 def _parse_batch(bodies):
-    return js.directory_slots(bodies)
+    return directory_slots(bodies)
 
 
 # Marked non-deterministic so the optimizer never copies the call into both a
