@@ -9,6 +9,7 @@ in their own folder and counted.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from chatpulse.operators import directory as dr
 from chatpulse.session import fresh_dir
 from chatpulse.sources import tables, topics
 
+log = logging.getLogger(__name__)
+
 ROUTED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("key", T.StringType()),
@@ -72,6 +75,8 @@ def routed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Route all chat into topic folders and read back the stored records."""
     out = out_dir or fresh_dir(spark, "routed-messages")
     outcome = route(tables.chat_lines(spark, data_dir), out)
+    log.info("routed messages into %s; %d rows without text set aside in %s",
+             outcome.records_path, outcome.set_aside_rows, outcome.set_aside_path)
     return topics.read_topics(spark, outcome.records_path, tables.ENVELOPE)
 
 
@@ -106,4 +111,6 @@ def ingest_routing_job(spark: SparkSession, data_dir: str, snapshot_id: int | No
                        out_dir: str | None = None) -> DataFrame:
     """The ingest job over stored chat; returns the records read back from the topic folders."""
     outcome = run_ingest(spark, data_dir, snapshot_id, out_dir)
+    log.info("ingest: %d rejected name slots, %d rows without text set aside",
+             outcome.rejected_names, outcome.set_aside_rows)
     return topics.read_topics(spark, outcome.records_path, ROUTED_SCHEMA)
