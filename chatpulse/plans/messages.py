@@ -91,22 +91,21 @@ def term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and channel: messages, hits, distinct senders and distinct terms.
 
-    The exact distinct counts run as separate aggregates keyed by
-    ``(day, channel, sender)`` and ``(day, channel, term)`` so each is a
-    two-step partial aggregate instead of one expanded aggregate.
+    One scan: each message becomes one row per match (or one row without a
+    term), and its first row carries the message and hit counts.  The two
+    exact distinct counts are planned by Spark as one expanded aggregate with
+    partial aggregation on ``(day, channel, sender)`` and ``(day, channel, term)``.
     """
     h = ChatHistory(spark, data_dir)
-    base = h.with_matches(h.messages("sender")).select(W.utc_day(F.col("ts")).alias("day"), "channel",
-                                                       "sender", "matches")
-    counts = (base.groupBy("day", "channel")
-              .agg(F.count(F.lit(1)).alias("messages"),
-                   F.count_if(F.size("matches") > 0).alias("hits"),
-                   F.count_distinct("sender").alias("senders")))
-    terms = (base.select("day", "channel", F.explode("matches").alias("term")).distinct()
-             .groupBy("day", "channel").agg(F.count(F.lit(1)).alias("terms")))
-    return (counts.join(terms, ["day", "channel"], "left")
-            .select("day", "channel", "messages", "hits", "senders",
-                    F.coalesce("terms", F.lit(0)).cast("long").alias("terms")))
+    rows = (h.with_matches(h.messages("sender"))
+            .select(W.utc_day(F.col("ts")).alias("day"), "channel", "sender",
+                    F.posexplode_outer("matches").alias("pos", "term")))
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (rows.groupBy("day", "channel")
+            .agg(F.count_if(first).alias("messages"),
+                 F.count_if(first & F.col("term").isNotNull()).alias("hits"),
+                 F.count_distinct("sender").alias("senders"),
+                 F.count_distinct("term").alias("terms")))
 
 
 def approx_distinct_senders(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
