@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from chatpulse.functions import json_slots as js
 from chatpulse.functions.json_slots import directory_slots
+from chatpulse.session import checkpoint_root
 
 # The slot walk runs in Python workers.  Shipping its code with the task, by
 # value, means executors need nothing installed beyond PySpark and pandas.
@@ -53,6 +54,16 @@ def parsed(snapshots: DataFrame) -> DataFrame:
                     F.col("parsed.status").alias("status"), F.col("parsed.slots").alias("slots")))
 
 
+def parsed_once(snapshots: DataFrame) -> DataFrame:
+    """Parsed snapshots stored once in the shared checkpoint folder.
+
+    For plans that read the parse result in several branches: without it,
+    every branch would run the Python walk over every body again.
+    """
+    checkpoint_root(snapshots.sparkSession)
+    return parsed(snapshots).checkpoint(eager=True)
+
+
 def slots(parsed_snapshots: DataFrame) -> DataFrame:
     """One row per parsable snapshot and name slot: ``pos`` (from 0), ``name``, ``is_string``, ``json``."""
     keep = [c for c in parsed_snapshots.columns if c not in ("status", "slots")]

@@ -18,6 +18,10 @@ def parsed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.parsed(_snapshots(spark, data_dir))
 
 
+def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dr.parsed_once(_snapshots(spark, data_dir))
+
+
 def directory_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel names per snapshot in listing order, for the known response shape.
 
@@ -46,7 +50,7 @@ def directory_channels_recursive(spark: SparkSession, data_dir: str) -> DataFram
 
 def directory_rejects(spark: SparkSession, data_dir: str, limit: int = dr.SUBSCRIPTION_SLOTS) -> DataFrame:
     """Unreadable snapshots, and non-string slots among the first ``limit``."""
-    parsed = parsed_snapshots(spark, data_dir)
+    parsed = parsed_once(spark, data_dir)
     bad = parsed.where(F.col("status") != F.lit(js.OK)).select(
         "snapshot_id", F.lit(None).cast("long").alias("pos"), F.col("status").alias("reason"),
         F.lit(None).cast("string").alias("raw"))
@@ -84,7 +88,7 @@ def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from chatpulse.functions import windows as W
     from chatpulse.operators import sequence as sq
-    parsed = parsed_snapshots(spark, data_dir)
+    parsed = parsed_once(spark, data_dir)
     ok = parsed.where(F.col("status") == F.lit(js.OK)).select("snapshot_id", "fetched_at")
     bucket = F.floor(F.unix_micros("fetched_at") / F.lit(W.SAMPLE_SLIDE_SECONDS * W.MICROS_PER_SECOND))
     pairs = (sq.with_previous(ok, [], ["fetched_at", "snapshot_id"], ["snapshot_id"], bucket)

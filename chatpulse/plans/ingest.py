@@ -82,7 +82,7 @@ def routed_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def connection_shards(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``channel, shard`` of a snapshot's subscription, and its rejected name slots."""
-    parsed = dr.parsed(snapshot)
+    parsed = dr.parsed_once(snapshot)
     slot_rows = dr.slots(parsed)
     subs = dr.subscriptions(slot_rows)
     shards = subs.select(F.concat(F.lit("#"), F.col("topic")).alias("channel"),
