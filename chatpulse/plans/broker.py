@@ -80,7 +80,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str, block: int = OFFSET_BL
 
 DECODED_MESSAGES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", try(decode(key)) AS channel, try(decode(value)) AS text,
-       "timestamp" AS ts
+       make_timestamp(epoch_us("timestamp")) AS ts
 FROM topic_log
 WHERE key IS NOT NULL AND value IS NOT NULL
   AND try(decode(key)) IS NOT NULL AND try(decode(value)) IS NOT NULL

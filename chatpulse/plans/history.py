@@ -93,11 +93,18 @@ class HistoryReport:
          .partitionBy(*PARTITIONS).parquet(path))
 
     def build(self, chat: DataFrame) -> None:
-        """Write the report of ``chat`` from scratch."""
-        tallies = with_partitions(chat_tallies(chat, self.matcher))
-        self._write(tallies, self.tallies_path, "overwrite")
-        stored = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
-        self._write(with_partitions(report_rows(stored.drop(*PARTITIONS))), self.report_path, "overwrite")
+        """Write the report of ``chat`` from scratch.
+
+        The tallies are an aggregate (windows x channels x terms at most), so
+        they are kept in executor storage while both tables are written,
+        instead of scanning the chat twice.
+        """
+        tallies = with_partitions(chat_tallies(chat, self.matcher)).persist()
+        try:
+            self._write(tallies, self.tallies_path, "overwrite")
+            self._write(with_partitions(report_rows(tallies.drop(*PARTITIONS))), self.report_path, "overwrite")
+        finally:
+            tallies.unpersist()
 
     def merge(self, chat: DataFrame) -> None:
         """Add a batch of new chat; rewrite only the windows it touches."""

@@ -165,7 +165,8 @@ FROM lexicon_lines WHERE value IS NOT NULL GROUP BY 1
 """
 
 NORMALIZED_MESSAGES_SQL = """
-SELECT msg_id, ts, channel, lower(text) AS text FROM chat_lines WHERE text IS NOT NULL
+SELECT msg_id, make_timestamp(epoch_us(ts)) AS ts, channel, lower(text) AS text
+FROM chat_lines WHERE text IS NOT NULL
 """
 
 MESSAGE_TOKENS_SQL = MATCHED_MESSAGES_SQL + "SELECT msg_id, tokens FROM annotated"
@@ -173,24 +174,30 @@ MESSAGE_TOKENS_SQL = MATCHED_MESSAGES_SQL + "SELECT msg_id, tokens FROM annotate
 MESSAGE_MATCHES_SQL = MATCHED_MESSAGES_SQL + "SELECT msg_id, matches FROM annotated"
 
 HIT_MESSAGES_SQL = MATCHED_MESSAGES_SQL + """
-SELECT msg_id, ts, channel, sender, login, hostname, text FROM annotated WHERE is_hit
+SELECT msg_id, make_timestamp(epoch_us(ts)) AS ts, channel, sender, login, hostname, text
+FROM annotated WHERE is_hit
 """
 
 CREDITED_TERMS_SQL = MATCHED_MESSAGES_SQL + """
-SELECT msg_id, channel, ts, term FROM annotated WHERE is_hit
+SELECT msg_id, channel, make_timestamp(epoch_us(ts)) AS ts, term FROM annotated WHERE is_hit
 """
 
 CHAT_ENVELOPES_SQL = """
-SELECT substr(channel, 2) AS topic, channel AS key, text AS value, ts AS timestamp
+SELECT substr(channel, 2) AS topic, channel AS key, text AS value,
+       make_timestamp(epoch_us(ts)) AS timestamp
 FROM chat_lines WHERE text IS NOT NULL
 """
 
 SAMPLED_MESSAGES_SQL = """
-SELECT msg_id, channel, ts, make_timestamp((epoch_us(ts) // 600000000 + 1) * 600000000) AS window_end
+SELECT msg_id, channel, make_timestamp(epoch_us(ts)) AS ts,
+       make_timestamp((epoch_us(ts) // 600000000 + 1) * 600000000) AS window_end
 FROM chat_lines WHERE epoch_us(ts) % 600000000 >= 570000000
 """
 
-MESSAGE_DEDUP_SQL = "SELECT DISTINCT ON (msg_id) * FROM chat_lines"
+MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT ON (msg_id) msg_id, make_timestamp(epoch_us(ts)) AS ts, channel, sender, login, hostname, text
+FROM chat_lines
+"""
 
 TERM_TOTALS_SQL = MATCHED_MESSAGES_SQL + """
 , used AS (
