@@ -76,7 +76,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str, block: int = OFFSET_BL
                        (F.col("offset") - F.col("prev_offset") - 1).alias("missing"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 
 DECODED_MESSAGES_SQL = """
 SELECT DISTINCT topic, "partition", "offset", try(decode(key)) AS channel, try(decode(value)) AS text,

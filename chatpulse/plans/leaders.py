@@ -55,7 +55,7 @@ def leader_streaks(spark: SparkSession, data_dir: str, slide_s: int = W.SAMPLE_S
                      / F.lit(slide_s * W.MICROS_PER_SECOND) + 1).cast("long").alias("windows")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 
 
 _LEADERS_CTE = """

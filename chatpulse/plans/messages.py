@@ -154,7 +154,7 @@ def leader_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_channel.withColumn("share", F.col("windows_led").cast("double") / total)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 # DuckDB statements of the queries above (exact ones only), over views named
 # after the stored tables; the shared CTEs tokenise with list functions.
 

@@ -23,7 +23,7 @@ from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 from chatpulse.session import fresh_dir
 from chatpulse.sources import topics
 
-# Home channel of the promotion bot in the original deployment.
+# Default home channel of the promotion bot.
 DEFAULT_HOME = "#aceprune1"
 
 RECORD_SCHEMA = T.StructType([
@@ -147,7 +147,7 @@ def print_preview(preview: DataFrame, limit_windows: int | None = None) -> None:
         print(f"{r.window_end} {r.result:<8} {r.rank:>2} {r.channel}{term} {r.n}")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 # DuckDB statements of the record queries, over views named after the tables.
 
 

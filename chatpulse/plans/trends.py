@@ -49,7 +49,7 @@ def channel_bursts(spark: SparkSession, data_dir: str, factor: float = 3.0, floo
             .select("channel", "bucket_start", "messages", "mean_messages"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 
 TERM_TRENDS_SQL = MATCHED_MESSAGES_SQL + """
 , per_hour AS (

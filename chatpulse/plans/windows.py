@@ -182,7 +182,7 @@ def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(ChatHistory(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements for DuckDB
 #
 # Independent statements of the reports above in DuckDB SQL, over views named
 # after the stored tables.  They tokenise with list functions instead of
