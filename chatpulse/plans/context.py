@@ -81,13 +81,3 @@ class ChatHistory:
     def exploded_matches(self, df: DataFrame, text: str = "text") -> DataFrame:
         """One row per message and each of its distinct matches."""
         return self.with_matches(df, text).withColumn("term", F.explode("matches")).drop("matches")
-
-
-def with_window_key(df: DataFrame) -> DataFrame:
-    """Order-friendly projection helper: ``window_end`` first."""
-    rest = [c for c in df.columns if c != "window_end"]
-    return df.select("window_end", *rest)
-
-
-def nonzero(col: str):
-    return F.col(col) > 0

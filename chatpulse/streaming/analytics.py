@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatpulse.operators import directory as dr
 from chatpulse.sources import tables
@@ -47,8 +46,3 @@ def run_analytics(spark: SparkSession, source: str, terms: Sequence[str], topics
 def analytics_records(spark: SparkSession, run: jobs.WindowedRun) -> DataFrame:
     """Everything the job has published so far."""
     return jobs.read_records(spark, run.path("records"))
-
-
-def leader_topic_rows(records: DataFrame) -> DataFrame:
-    from chatpulse.functions import records as rec
-    return records.where(F.col("topic") == F.lit(rec.LEADER_TOPIC))
