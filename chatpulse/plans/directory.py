@@ -101,3 +101,19 @@ def subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     added = now.join(before, keys, "left_anti").withColumn("change", F.lit("added"))
     removed = before.join(now, keys, "left_anti").withColumn("change", F.lit("removed"))
     return added.select(*keys, "change").unionByName(removed.select(*keys, "change"))
+
+
+# ---------------------------------------------------------------- SQL statements for DuckDB
+
+DIRECTORY_CHANNELS_SQL = """
+WITH listed AS (
+  SELECT snapshot_id, i, json_extract(body, '$.streams[' || i || '].channel.name') AS v
+  FROM (SELECT snapshot_id, body,
+               unnest(range(coalesce(json_array_length(body, '$.streams'), 0)::BIGINT)) AS i
+        FROM directory_snapshots WHERE body IS NOT NULL AND json_valid(body))
+)
+SELECT snapshot_id, row_number() OVER (PARTITION BY snapshot_id ORDER BY i) - 1 AS pos,
+       CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' ELSE v::VARCHAR END AS name,
+       json_type(v) = 'VARCHAR' AS is_string
+FROM listed WHERE v IS NOT NULL AND json_type(v) <> 'NULL'
+"""

@@ -111,3 +111,10 @@ def test_stored_snapshots_agree_between_shapes(spark):
     rec = spark_rows(dq.directory_channels_recursive(spark, path).where("name IS NOT NULL")
                      .select("snapshot_id", "name", "is_string"))
     assert set(known) <= set(rec)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_known_shape_matches_sql(spark, folder):
+    from tests.conftest import assert_same_rows, duck_connection
+    path = data_dir(folder)
+    assert_same_rows(dq.directory_channels(spark, path), duck_connection(path), dq.DIRECTORY_CHANNELS_SQL)
