@@ -56,7 +56,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the quarantine table and return what it holds."""
     out = out_dir or fresh_dir(spark, "quarantine")
-    rejected_rows(spark, data_dir).write.mode("overwrite").parquet(out)
+    rejected_rows(spark, data_dir).write.parquet(out)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
 
 

@@ -101,13 +101,17 @@ class HistoryReport:
         """
         tallies = with_partitions(chat_tallies(chat, self.matcher)).persist()
         try:
-            self._write(tallies, self.tallies_path, "overwrite")
-            self._write(with_partitions(report_rows(tallies.drop(*PARTITIONS))), self.report_path, "overwrite")
+            self._write(tallies, self.tallies_path, "errorifexists")
+            self._write(with_partitions(report_rows(tallies.drop(*PARTITIONS))), self.report_path, "errorifexists")
         finally:
             tallies.unpersist()
 
     def merge(self, chat: DataFrame) -> None:
-        """Add a batch of new chat; rewrite only the windows it touches."""
+        """Add a batch of new chat; rewrite only the windows it touches.
+
+        The touched window partitions of this report's own two tables are
+        replaced (dynamic partition overwrite); nothing else is removed.
+        """
         new = with_partitions(chat_tallies(chat, self.matcher))
         old = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
         touched = new.select(*PARTITIONS).distinct()

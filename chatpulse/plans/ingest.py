@@ -50,7 +50,7 @@ def envelopes(chat: DataFrame) -> DataFrame:
 
 
 def _set_aside(chat: DataFrame, path: str) -> int:
-    chat.where(F.col("text").isNull()).write.mode("overwrite").parquet(path)
+    chat.where(F.col("text").isNull()).write.parquet(path)
     return chat.sparkSession.read.schema(tables.CHAT_LINES).parquet(path).count()
 
 
@@ -99,7 +99,7 @@ def run_ingest(spark: SparkSession, data_dir: str, snapshot_id: int | None = Non
     out = out_dir or fresh_dir(spark, "ingest")
     snapshot = dr.chosen(tables.directory_snapshots(spark, data_dir), snapshot_id)
     shards, rejected = connection_shards(snapshot)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_names")
+    rejected.write.parquet(f"{out}/rejected_names")
     chat = tables.chat_lines(spark, data_dir)
     followed = chat.join(F.broadcast(shards.select("channel")), "channel", "left_semi")
     outcome = route(followed, out, shards)

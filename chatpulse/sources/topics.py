@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_by_topic(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write records into one folder per value of their ``topic`` column."""
+def write_by_topic(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write records into one folder per value of their ``topic`` column.
+
+    By default the folder must not exist yet, so no earlier output is replaced.
+    """
     (records.hint("rebalance", "topic")
      .write.mode(mode).partitionBy("topic").parquet(path))
 
