@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import directory as dr
 from chatpulse.sources import tables
+from chatpulse.sources import topics as topics_mod
 from chatpulse.streaming import jobs
 from chatpulse.streaming import tallies as st
 
@@ -32,12 +33,23 @@ def subscribed_topics(spark: SparkSession, data_dir: str, snapshot_id: int | Non
 def run_analytics(spark: SparkSession, source: str, terms: Sequence[str], topics: Sequence[str],
                   out_dir: str, checkpoint: str, delay: str = st.DEFAULT_DELAY,
                   trigger: dict | None = None, preview: bool = True,
-                  quarantine: bool = True) -> jobs.WindowedRun:
-    """Run (or resume) the analytics job over the broker files in ``source``."""
+                  quarantine: bool = True, kafka_servers: str | None = None) -> jobs.WindowedRun:
+    """Run (or resume) the analytics job over the broker files in ``source``.
+
+    With ``kafka_servers``, each micro-batch's records are also produced to
+    the Kafka topic named in their ``topic`` column.  Kafka records carry no
+    window id, so a micro-batch replayed after a failure is produced again
+    (at least once); the topic folders stay exactly once.
+    """
+    def on_batch(batch, batch_id):
+        if preview:
+            jobs.print_preview(batch, batch_id)
+        if kafka_servers:
+            topics_mod.kafka_writer(jobs.records_of(batch), kafka_servers).save()
+
     run = jobs.run_windowed(spark, source, terms, out_dir, checkpoint,
                             {"records": (jobs.records_of, ["topic"])},
-                            topics=topics, delay=delay, trigger=trigger,
-                            on_batch=jobs.print_preview if preview else None)
+                            topics=topics, delay=delay, trigger=trigger, on_batch=on_batch)
     if quarantine:
         jobs.run_rejects(spark, source, f"{out_dir}/rejects", f"{checkpoint}-rejects", trigger=trigger)
     return run
