@@ -10,11 +10,13 @@ from chatpulse.operators import sequence as sq
 from chatpulse.operators import tallies as tl
 from chatpulse.plans import windows as wq
 from chatpulse.plans.context import ChatHistory
+from chatpulse.session import materialized
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 
 
 def window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tl.leaders(wq.hit_counts(ChatHistory(spark, data_dir)))
+    """Leaders of every window with a hit, computed once (one row per window)."""
+    return materialized(tl.leaders(wq.hit_counts(ChatHistory(spark, data_dir))))
 
 
 def leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:

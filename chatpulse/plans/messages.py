@@ -9,7 +9,6 @@ from chatpulse.functions import records as rec
 from chatpulse.functions import text as tx
 from chatpulse.functions import windows as W
 from chatpulse.operators import messages as msg
-from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 
@@ -147,8 +146,8 @@ def approx_window_volume_quantiles(spark: SparkSession, data_dir: str,
 
 def leader_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: windows led and the share of all windows that had a leader."""
-    from chatpulse.plans.windows import hit_counts
-    lead = tl.leaders(hit_counts(ChatHistory(spark, data_dir)))
+    from chatpulse.plans.leaders import window_leaders
+    lead = window_leaders(spark, data_dir)
     per_channel = lead.groupBy("channel").agg(F.count(F.lit(1)).alias("windows_led"))
     total = lead.select(F.count(F.lit(1))).scalar()
     return per_channel.withColumn("share", F.col("windows_led").cast("double") / total)

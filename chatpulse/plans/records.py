@@ -20,7 +20,7 @@ from chatpulse.operators import tallies as tl
 from chatpulse.plans import windows as wq
 from chatpulse.plans.context import ChatHistory
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
-from chatpulse.session import fresh_dir
+from chatpulse.session import fresh_dir, materialized
 from chatpulse.sources import topics
 
 # Default home channel of the promotion bot.
@@ -89,7 +89,7 @@ def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leader, hit and message records for every sampling window (not written)."""
-    summary = tl.channel_summary(wq.tallies(ChatHistory(spark, data_dir)))
+    summary = materialized(tl.channel_summary(wq.tallies(ChatHistory(spark, data_dir))))
     return summary_records(summary)
 
 
@@ -129,10 +129,15 @@ def preview_rows(hit_counts: DataFrame, leaders: DataFrame, top_terms: DataFrame
 
 
 def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Console preview of each window: first 10 rows of hits, leader and top terms."""
-    h = ChatHistory(spark, data_dir)
-    hits = wq.hit_counts(h)
-    return preview_rows(hits, tl.leaders(hits), tl.top_terms(wq.credited_counts(h)))
+    """Console preview of each window: first 10 rows of hits, leader and top terms.
+
+    All three results come from one materialized tally of the chat.
+    """
+    tallies = materialized(wq.tallies(ChatHistory(spark, data_dir)))
+    hits = (tl.channel_summary(tallies).where(F.col("hits") > 0)
+            .select("window_end", "channel", "hits"))
+    credited = tallies.where(F.col("term").isNotNull()).select("window_end", "channel", "term", "n")
+    return preview_rows(hits, tl.leaders(hits), tl.top_terms(credited))
 
 
 def print_preview(preview: DataFrame, limit_windows: int | None = None) -> None:

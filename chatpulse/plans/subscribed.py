@@ -13,6 +13,7 @@ from chatpulse.operators import sequence as sq
 from chatpulse.operators import tallies as tl
 from chatpulse.plans import windows as wq
 from chatpulse.plans.context import ChatHistory
+from chatpulse.session import materialized
 from chatpulse.sources import tables
 
 
@@ -69,7 +70,7 @@ def governing_snapshots(windows: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def asof_subscribed_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per window of the channels followed at the time, by the latest snapshot."""
-    hits = wq.hit_counts(ChatHistory(spark, data_dir))
+    hits = materialized(wq.hit_counts(ChatHistory(spark, data_dir)))
     parsed = dr.parsed_once(tables.directory_snapshots(spark, data_dir))
     ok = parsed.where(F.col("status") == F.lit(js.OK)).select("snapshot_id", "fetched_at")
     gov = governing_snapshots(hits.select("window_end").distinct(), ok)

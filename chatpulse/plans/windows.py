@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions import windows as W
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
+from chatpulse.session import materialized
 
 # ---------------------------------------------------------------- building blocks
 
@@ -50,7 +51,7 @@ def tallies(history: ChatHistory) -> DataFrame:
 
 def report(history: ChatHistory) -> DataFrame:
     """Per window and channel: messages, hits, top term and whether it led."""
-    summary = tl.channel_summary(tallies(history))
+    summary = materialized(tl.channel_summary(tallies(history)))
     lead = (tl.leaders(summary.select("window_end", "channel", "hits"))
             .select("window_end", F.col("channel").alias("leader")))
     return (summary.join(lead, "window_end", "left")
@@ -113,7 +114,7 @@ def channel_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_leader_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leader's hits against the runner-up's, per window with a hit."""
-    hits = hit_counts(ChatHistory(spark, data_dir))
+    hits = materialized(hit_counts(ChatHistory(spark, data_dir)))
     lead = tl.leaders(hits)
     others = (hits.alias("h").join(lead.select("window_end", F.col("channel").alias("leader")),
                                    "window_end")

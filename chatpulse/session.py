@@ -41,9 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     an explicit location put them under this folder, so that they survive the
     loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and configured:
+        spark.sparkContext.setCheckpointDir(configured)
+        root = spark.sparkContext.getCheckpointDir() or configured
     if not root and spark.sparkContext.master.startswith("local"):
         # A single-machine session: a local folder is shared by every task.
         root = tempfile.mkdtemp(prefix="chatpulse-")
@@ -56,6 +58,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialized(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    For small aggregates that several branches of a plan read: Spark does not
+    share a computed subplan between branches, so without this each branch
+    would scan and aggregate the source again.  The reliable checkpoint also
+    cuts the lineage, so a lost executor does not send the plan back to the
+    source scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/chatpulse/{name}-{uuid.uuid4().hex[:12]}"
