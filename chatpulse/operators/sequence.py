@@ -27,25 +27,29 @@ def with_previous(df: DataFrame, partition: Sequence[str], order: Sequence[str],
     Rows are ordered by ``order`` within ``partition``; ``bucket`` must be
     non-decreasing along that order (for example the day of a timestamp
     that is the first order column).  The first row of a partition gets NULLs.
+    The bucket's last rows are taken from the same ordered pass, so the
+    input is read and shuffled once.
     """
     part = list(partition)
-    b = df.withColumn("_bucket", bucket)
     w_in = Window.partitionBy(*part, "_bucket").orderBy(*_cols(order))
-    inner = b.withColumn("_rn", F.row_number().over(w_in))
+    inner = (df.withColumn("_bucket", bucket)
+             .withColumn("_rn", F.row_number().over(w_in))
+             .withColumn("_is_last", F.lead(F.lit(1)).over(w_in).isNull()))
     for c in carry:
         inner = inner.withColumn(prefix + c, F.lag(c).over(w_in))
-    last = (b.groupBy(*part, "_bucket")
-            .agg(F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                                *[F.col(c).alias(f"_c_{c}") for c in carry])).alias("_last")))
+    last = inner.where("_is_last").select(*part, "_bucket", F.struct(*[F.col(c).alias(f"_c_{c}") for c in carry])
+                                          .alias("_last"))
     w_b = Window.partitionBy(*part).orderBy("_bucket")
     carried = (last.withColumn("_carry", F.lag("_last").over(w_b))
-               .select(*part, "_bucket", "_carry"))
-    joined = inner.join(carried, [*part, "_bucket"], "left")
-    out = joined
+               .select(*[F.col(k).alias(f"_k_{k}") for k in [*part, "_bucket"]], "_carry"))
+    # Null-safe keys: no inferred IS NOT NULL filter reaches one branch only,
+    # so both branches keep the same subtree and share its shuffle.
+    keys = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*part, "_bucket"]]
+    out = inner.join(carried, keys, "left").drop(*[f"_k_{k}" for k in [*part, "_bucket"]])
     for c in carry:
         out = out.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col(f"_carry._c_{c}"))
                              .otherwise(F.col(prefix + c)))
-    return out.drop("_bucket", "_rn", "_carry")
+    return out.drop("_bucket", "_rn", "_is_last", "_carry")
 
 
 def fill_forward(df: DataFrame, order: Sequence[str], value: str, bucket: Column,
