@@ -56,19 +56,19 @@ def fill_forward(df: DataFrame, order: Sequence[str], value: str, bucket: Column
                  out: str = "filled") -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` at or before each row, in ``order``.
 
-    ``bucket`` must be non-decreasing along ``order``.
+    ``bucket`` must be non-decreasing along ``order``.  Each bucket's last
+    value comes from the same ordered pass as the fill inside the bucket.
     """
-    b = df.withColumn("_bucket", bucket)
-    w_in = (Window.partitionBy("_bucket").orderBy(*_cols(order))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inner = b.withColumn("_within", F.last(value, ignorenulls=True).over(w_in))
-    last = (b.where(F.col(value).isNotNull()).groupBy("_bucket")
-            .agg(F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                                F.col(value).alias("_v"))).alias("_last"))
-            .select("_bucket", F.col("_last._v").alias("_v")))
-    buckets = b.select("_bucket").distinct().join(last, "_bucket", "left")
+    w_in = Window.partitionBy("_bucket").orderBy(*_cols(order))
+    upto = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inner = (df.withColumn("_bucket", bucket)
+             .withColumn("_within", F.last(value, ignorenulls=True).over(upto))
+             .withColumn("_bucket_last", F.last(value, ignorenulls=True).over(whole)))
     w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.withColumn("_carry", F.last("_v", ignorenulls=True).over(w_b)).select("_bucket", "_carry")
-    return (inner.join(carried, "_bucket", "left")
+    carried = (inner.select(F.col("_bucket").alias("_k_bucket"), "_bucket_last").distinct()
+               .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(w_b))
+               .select("_k_bucket", "_carry"))
+    return (inner.join(carried, F.col("_bucket").eqNullSafe(F.col("_k_bucket")), "left")
             .withColumn(out, F.coalesce("_within", "_carry"))
-            .drop("_bucket", "_within", "_carry"))
+            .drop("_bucket", "_within", "_bucket_last", "_k_bucket", "_carry"))
