@@ -65,7 +65,7 @@ def fill_forward(df: DataFrame, order: Sequence[str], value: str, bucket: Column
     inner = (df.withColumn("_bucket", bucket)
              .withColumn("_within", F.last(value, ignorenulls=True).over(upto))
              .withColumn("_bucket_last", F.last(value, ignorenulls=True).over(whole)))
-    w_b = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    w_b = Window.orderBy("_k_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (inner.select(F.col("_bucket").alias("_k_bucket"), "_bucket_last").distinct()
                .withColumn("_carry", F.last("_bucket_last", ignorenulls=True).over(w_b))
                .select("_k_bucket", "_carry"))
