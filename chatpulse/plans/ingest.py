@@ -50,22 +50,21 @@ def envelopes(chat: DataFrame) -> DataFrame:
 
 
 def _set_aside(chat: DataFrame, path: str) -> int:
-    chat.where(F.col("text").isNull()).write.parquet(path)
+    chat.where(F.col("text").isNull()).select(*tables.CHAT_LINES.fieldNames()).write.parquet(path)
     return chat.sparkSession.read.schema(tables.CHAT_LINES).parquet(path).count()
 
 
-def route(chat: DataFrame, out_dir: str, shards: DataFrame | None = None) -> RoutingOutcome:
+def route(chat: DataFrame, out_dir: str, with_shard: bool = False) -> RoutingOutcome:
     """Write every chat row with a text to its channel's topic folder.
 
-    With ``shards`` (``channel, shard``), only those channels are routed and
-    each record carries its connection shard.
+    With ``with_shard``, ``chat`` carries a ``shard`` column that each record keeps.
     """
     routed = chat.where(F.col("text").isNotNull())
     records = envelopes(routed)
-    if shards is not None:
-        records = (routed.join(F.broadcast(shards), "channel")
-                   .select(rec.topic_of(F.col("channel")).alias("topic"), F.col("channel").alias("key"),
-                           F.col("text").alias("value"), F.col("ts").alias("timestamp"), "shard"))
+    if with_shard:
+        records = routed.select(rec.topic_of(F.col("channel")).alias("topic"), F.col("channel").alias("key"),
+                                F.col("text").alias("value"), F.col("ts").alias("timestamp"),
+                                F.col("shard").cast("int").alias("shard"))
     topics.write_by_topic(records, f"{out_dir}/records")
     set_aside = _set_aside(chat, f"{out_dir}/null_text")
     return RoutingOutcome(f"{out_dir}/records", f"{out_dir}/null_text", set_aside)
@@ -95,14 +94,25 @@ def connection_shards(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_ingest(spark: SparkSession, data_dir: str, snapshot_id: int | None = None,
                out_dir: str | None = None) -> RoutingOutcome:
-    """Pick the snapshot's channels, shard them and route their chat."""
+    """Pick the snapshot's channels, shard them and route their chat.
+
+    A subscription holds at most 11 channels, so it is read into the plan as
+    a literal list: the channel test becomes an ``IN`` filter that the Parquet
+    scan applies itself (skipping row groups whose channel range misses every
+    followed channel), and the shard is a literal map lookup, with no join.
+    """
     out = out_dir or fresh_dir(spark, "ingest")
     snapshot = dr.chosen(tables.directory_snapshots(spark, data_dir), snapshot_id)
     shards, rejected = connection_shards(snapshot)
     rejected.write.parquet(f"{out}/rejected_names")
-    chat = tables.chat_lines(spark, data_dir)
-    followed = chat.join(F.broadcast(shards.select("channel")), "channel", "left_semi")
-    outcome = route(followed, out, shards)
+    pairs = shards.limit(dr.SUBSCRIPTION_SLOTS + 1).collect()
+    if len(pairs) > dr.SUBSCRIPTION_SLOTS:
+        raise ValueError("a subscription holds at most 11 channels")
+    channels = sorted(r.channel for r in pairs)
+    shard_of = F.create_map(*[x for r in pairs for x in (F.lit(r.channel), F.lit(r.shard))]) if pairs else None
+    chat = tables.chat_lines(spark, data_dir).where(F.col("channel").isin(channels))
+    followed = chat.withColumn("shard", shard_of[F.col("channel")] if pairs else F.lit(None).cast("int"))
+    outcome = route(followed, out, with_shard=True)
     outcome.rejected_names = spark.read.parquet(f"{out}/rejected_names").count()
     return outcome
 
