@@ -46,3 +46,19 @@ def test_fill_forward_carries_over_empty_buckets(spark):
     df = spark.createDataFrame(rows, "t long, v long")
     got = sq.fill_forward(df, ["t"], "v", F.floor(F.col("t") / 8), out="f")
     assert set(spark_rows(got.select("t", "f"))) == {(1, 10), (2, 10), (15, 10), (16, 20), (33, 20), (50, 20)}
+
+
+def test_offset_gaps_on_a_dump_with_holes(spark, tmp_path):
+    """A made-up dump: holes inside partitions, a repeated record and NULL keys still count as present."""
+    import datetime as dt
+
+    from chatpulse.sources import tables
+    ts = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    offsets = {("a", 0): [5, 6, 9, 10, 10, 14], ("a", 1): [0, 1, 2], ("b", 0): [100, 103]}
+    rows = [(t, p, o, ts, 0, None if o == 9 else b"#" + t.encode(), b"x")
+            for (t, p), offs in offsets.items() for o in offs]
+    path = str(tmp_path)
+    spark.createDataFrame(rows, tables.BROKER_RECORDS).write.parquet(f"{path}/topic_log.parquet")
+    for block in (2, 1 << 20):
+        got = spark_rows(bq.topic_offset_gaps(spark, path, block=block))
+        assert got == [("a", 0, 7, 8, 2), ("a", 0, 11, 13, 3), ("b", 0, 101, 102, 2)]
