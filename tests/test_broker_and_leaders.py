@@ -61,4 +61,4 @@ def test_offset_gaps_on_a_dump_with_holes(spark, tmp_path):
     spark.createDataFrame(rows, tables.BROKER_RECORDS).write.parquet(f"{path}/topic_log.parquet")
     for block in (2, 1 << 20):
         got = spark_rows(bq.topic_offset_gaps(spark, path, block=block))
-        assert got == [("a", 0, 7, 8, 2), ("a", 0, 11, 13, 3), ("b", 0, 101, 102, 2)]
+        assert got == sorted([("a", 0, 7, 8, 2), ("a", 0, 11, 13, 3), ("b", 0, 101, 102, 2)], key=repr)
