@@ -56,6 +56,16 @@ def top_terms(term_counts: DataFrame) -> DataFrame:
     return top_by(term_counts, ["window_end", "channel"], "n", "term")
 
 
+def window_report(tallies: DataFrame) -> DataFrame:
+    """Per window and channel: messages, hits, top term and whether it led the window."""
+    summary = channel_summary(tallies)
+    lead = (leaders(summary.select("window_end", "channel", "hits"))
+            .select("window_end", F.col("channel").alias("leader")))
+    return (summary.join(lead, "window_end", "left")
+            .select("window_end", "channel", "messages", "hits", "top_term",
+                    F.coalesce(F.col("channel") == F.col("leader"), F.lit(False)).alias("is_leader")))
+
+
 def first_k(df: DataFrame, group: list[str], order: list, k: int, name: str = "rank",
             spread: int = 64) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered 1..k in ``name``.

@@ -61,16 +61,6 @@ def chat_tallies(chat: DataFrame, matcher: ChatHistory) -> DataFrame:
     return tl.window_tallies(matcher.with_credited_term(sampled))
 
 
-def report_rows(tallies: DataFrame) -> DataFrame:
-    """Report rows of the windows present in ``tallies``."""
-    summary = tl.channel_summary(tallies)
-    lead = (tl.leaders(summary.select("window_end", "channel", "hits"))
-            .select("window_end", F.col("channel").alias("leader")))
-    return (summary.join(lead, "window_end", "left")
-            .select("window_end", "channel", "messages", "hits", "top_term",
-                    F.coalesce(F.col("channel") == F.col("leader"), F.lit(False)).alias("is_leader")))
-
-
 class HistoryReport:
     """A report table and its tallies under ``root``; ``matcher`` supplies the lexicon."""
 
@@ -102,7 +92,7 @@ class HistoryReport:
         tallies = with_partitions(chat_tallies(chat, self.matcher)).persist()
         try:
             self._write(tallies, self.tallies_path, "errorifexists")
-            self._write(with_partitions(report_rows(tallies.drop(*PARTITIONS))), self.report_path, "errorifexists")
+            self._write(with_partitions(tl.window_report(tallies.drop(*PARTITIONS))), self.report_path, "errorifexists")
         finally:
             tallies.unpersist()
 
@@ -123,7 +113,7 @@ class HistoryReport:
         merged.write.parquet(staging)
         staged = self.spark.read.schema(TALLY_SCHEMA.fromJson(TALLY_SCHEMA.jsonValue())).parquet(staging)
         self._write(staged.select(*TALLY_SCHEMA.fieldNames()), self.tallies_path, "overwrite")
-        self._write(with_partitions(report_rows(staged.drop(*PARTITIONS))), self.report_path, "overwrite")
+        self._write(with_partitions(tl.window_report(staged.drop(*PARTITIONS))), self.report_path, "overwrite")
 
     def read(self) -> DataFrame:
         """The stored report, with the report columns only."""

@@ -51,12 +51,7 @@ def tallies(history: ChatHistory) -> DataFrame:
 
 def report(history: ChatHistory) -> DataFrame:
     """Per window and channel: messages, hits, top term and whether it led."""
-    summary = materialized(tl.channel_summary(tallies(history)))
-    lead = (tl.leaders(summary.select("window_end", "channel", "hits"))
-            .select("window_end", F.col("channel").alias("leader")))
-    return (summary.join(lead, "window_end", "left")
-            .select("window_end", "channel", "messages", "hits", "top_term",
-                    F.coalesce(F.col("channel") == F.col("leader"), F.lit(False)).alias("is_leader")))
+    return tl.window_report(materialized(tallies(history)))
 
 
 # ---------------------------------------------------------------- queries
