@@ -30,11 +30,12 @@ def subscribed_topics(spark: SparkSession, data_dir: str, snapshot_id: int | Non
     return sorted(r.topic for r in rows)
 
 
-def run_analytics(spark: SparkSession, source: str, terms: Sequence[str], topics: Sequence[str],
+def run_analytics(spark: SparkSession, source, terms: Sequence[str], topics: Sequence[str],
                   out_dir: str, checkpoint: str, delay: str = st.DEFAULT_DELAY,
                   trigger: dict | None = None, preview: bool = True,
                   quarantine: bool = True, kafka_servers: str | None = None) -> jobs.WindowedRun:
-    """Run (or resume) the analytics job over the broker files in ``source``.
+    """Run (or resume) the analytics job over ``source``: a folder of broker files or a
+    streaming DataFrame of broker records (for example ``sources.broker_kafka``).
 
     With ``kafka_servers``, each micro-batch's records are also produced to
     the Kafka topic named in their ``topic`` column.  Kafka records carry no
