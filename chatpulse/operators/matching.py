@@ -15,33 +15,12 @@ def with_hit(messages: DataFrame, terms: Sequence[str], text: str = "text") -> D
     return messages.withColumn("is_hit", tx.is_hit(tx.tokens(F.col(text)), terms))
 
 
-def with_matches(messages: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:
-    """Add ``matches`` (distinct, first-occurrence order), ``is_hit`` and ``term``.
-
-    ``term`` is the credited term: the last of the matches, NULL for a message
-    that is not a hit.
-    """
-    m = tx.matches(tx.tokens(F.col(text)), terms)
-    return (messages.withColumn("matches", m)
-            .withColumn("is_hit", F.size("matches") > 0)
-            .withColumn("term", tx.credited_term(F.col("matches"))))
-
-
 def with_credited_term(messages: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:
     """Add only ``term``, the credited term (NULL for a non-hit)."""
     m = tx.matches(tx.tokens(F.col(text)), terms)
     return messages.withColumn("term", tx.credited_term(m))
 
 
-def exploded_matches(messages: DataFrame, terms: Sequence[str], text: str = "text") -> DataFrame:
-    """One row per message and each of its distinct matches (hits only).
-
-    Used where a hit counts for every term it contains.
-    """
-    m = tx.matches(tx.tokens(F.col(text)), terms)
-    return messages.withColumn("term", F.explode(m))
-
-
 def with_matches_by_join(messages: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
     """Add ``matches`` by joining tokens with a term table, for lexicons too big to inline.
 
