@@ -49,6 +49,22 @@ def channel_bursts(spark: SparkSession, data_dir: str, factor: float = 3.0, floo
             .select("channel", "bucket_start", "messages", "mean_messages"))
 
 
+def repeated_texts(spark: SparkSession, data_dir: str, at_least: int = 3, window_s: int = 600) -> DataFrame:
+    """Senders who post the same text at least ``at_least`` times in one 10-minute window.
+
+    Bots and spammers repeat one line many times; repeats are counted per
+    channel, sender, exact text and epoch-aligned window.  A hot line is a
+    hot grouping key, which the partial aggregate collapses before the
+    shuffle.
+    """
+    h = ChatHistory(spark, data_dir)
+    counts = (h.messages("sender")
+              .groupBy(W.tumbling_window_start(F.col("ts"), window_s).alias("window_start"),
+                       "channel", "sender", "text")
+              .agg(F.count(F.lit(1)).alias("posts")))
+    return counts.where(F.col("posts") >= at_least)
+
+
 # ---------------------------------------------------------------- SQL statements for DuckDB
 
 TERM_TRENDS_SQL = MATCHED_MESSAGES_SQL + """
@@ -68,3 +84,10 @@ SELECT b.channel, b.bucket_start, b.messages, u.mean_messages
 FROM buckets b JOIN usual u USING (channel)
 WHERE b.messages >= 5 AND b.messages >= 3.0 * u.mean_messages
 """
+
+REPEATED_TEXTS_SQL = """
+SELECT make_timestamp(epoch_us(ts) // 600000000 * 600000000) AS window_start, channel, sender, text,
+       count(*) AS posts
+FROM chat_lines WHERE text IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 3
+"""
