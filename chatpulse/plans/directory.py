@@ -32,7 +32,7 @@ def directory_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snaps = parsed_snapshots(spark, data_dir).where(F.col("status") == F.lit(js.OK)).select("snapshot_id")
     bodies = _snapshots(spark, data_dir).select("snapshot_id", "body").join(snaps, "snapshot_id", "left_semi")
-    streams = "try_variant_get(parse_json(body), '$.streams', 'array<variant>')"
+    streams = "try_variant_get(try_parse_json(body), '$.streams', 'array<variant>')"
     names = F.expr(f"filter(transform({streams}, s -> try_variant_get(s, '$.channel.name')), "
                    "v -> v IS NOT NULL AND NOT is_variant_null(v))")
     listed = bodies.select("snapshot_id", F.posexplode(names).alias("pos", "v"))
