@@ -25,6 +25,9 @@ def build_session(app_name: str = "chatpulse", master: str | None = None,
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+               # Directory bodies run to tens of kilobytes: keep Arrow batches
+               # for the Python slot walk to a few megabytes.
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
