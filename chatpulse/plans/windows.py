@@ -124,16 +124,15 @@ def window_leader_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_top_terms_global(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most used terms across all channels in each window.
 
-    Counts are per window and term (at most one row per lexicon term), so
-    the ranking window holds a bounded group.
+    Counts are per window and term; the first ``k`` are picked in two steps
+    (``first_k``), so even a very large lexicon never puts a whole window's
+    terms into one sort.
     """
-    from pyspark.sql import Window
     history = ChatHistory(spark, data_dir)
     per_term = (history.exploded_matches(history.sampled())
                 .groupBy("window_end", "term").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("window_end").orderBy(F.col("n").desc(), F.col("term").asc())
-    return (per_term.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("window_end", "rank", "term", "n"))
+    top = tl.first_k(per_term, ["window_end"], [F.col("n").desc(), F.col("term").asc()], k)
+    return top.select("window_end", F.col("rank").cast("int").alias("rank"), "term", "n")
 
 
 def channel_activity_tumbling(spark: SparkSession, data_dir: str, size_s: int = 600) -> DataFrame:
