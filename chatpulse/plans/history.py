@@ -92,7 +92,8 @@ class HistoryReport:
         tallies = with_partitions(chat_tallies(chat, self.matcher)).persist()
         try:
             self._write(tallies, self.tallies_path, "errorifexists")
-            self._write(with_partitions(tl.window_report(tallies.drop(*PARTITIONS))), self.report_path, "errorifexists")
+            report = with_partitions(tl.window_report(tallies.drop(*PARTITIONS)))
+            self._write(report, self.report_path, "errorifexists")
         finally:
             tallies.unpersist()
 

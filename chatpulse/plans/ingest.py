@@ -86,7 +86,8 @@ def connection_shards(snapshot: DataFrame) -> tuple[DataFrame, DataFrame]:
     subs = dr.subscriptions(slot_rows)
     shards = subs.select(F.concat(F.lit("#"), F.col("topic")).alias("channel"),
                          F.floor(F.col("pos") / dr.SHARD_SIZE).cast("int").alias("shard"))
-    rejected = (parsed.where(F.col("status") != F.lit(js.OK)).select("snapshot_id", F.lit(None).cast("long").alias("pos"))
+    unreadable = parsed.where(F.col("status") != F.lit(js.OK))
+    rejected = (unreadable.select("snapshot_id", F.lit(None).cast("long").alias("pos"))
                 .unionByName(slot_rows.where((F.col("pos") < dr.SUBSCRIPTION_SLOTS) & ~F.col("is_string"))
                              .select("snapshot_id", "pos")))
     return shards, rejected
