@@ -210,7 +210,7 @@ GROUP BY t.term
 """
 
 DAILY_CHANNEL_SUMMARY_SQL = MATCHED_MESSAGES_SQL + """
-, days AS (SELECT strftime(ts, '%Y-%m-%d') AS day, * FROM annotated)
+, days AS (SELECT strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d') AS day, * FROM annotated)
 SELECT d.day, d.channel, count(*) AS messages, count(*) FILTER (WHERE is_hit) AS hits,
        count(DISTINCT sender) AS senders,
        coalesce(max(t.terms), 0) AS terms
