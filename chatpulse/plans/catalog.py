@@ -31,7 +31,7 @@ BATCH_QUERIES: dict[str, Query] = {
         directory.subscriptions, directory.channel_shards, directory.subscription_changes,
         directory.directory_rank_history,
         subscribed.subscribed_messages, subscribed.subscribed_top_channel, subscribed.asof_subscribed_hits,
-        trends.term_trends, trends.channel_bursts, trends.repeated_texts,
+        trends.term_trends, trends.channel_bursts, trends.repeated_texts, trends.top_senders,
     ]
 }
 

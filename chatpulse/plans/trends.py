@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.functions import windows as W
+from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 
@@ -65,6 +66,22 @@ def repeated_texts(spark: SparkSession, data_dir: str, at_least: int = 3, window
     return counts.where(F.col("posts") >= at_least)
 
 
+def top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per UTC day and channel, the ``k`` senders with most messages, with their hits.
+
+    Ties go to the sender name in binary order.  Counts are partial
+    aggregates per day, channel and sender; the ranking is two-step
+    (``first_k``), so a channel with very many senders is never sorted in
+    one task.
+    """
+    h = ChatHistory(spark, data_dir)
+    per_sender = (h.with_hit(h.messages("sender"))
+                  .groupBy(W.utc_day(F.col("ts")).alias("day"), "channel", "sender")
+                  .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_hit").alias("hits")))
+    top = tl.first_k(per_sender, ["day", "channel"], [F.col("messages").desc(), F.col("sender").asc()], k)
+    return top.select("day", "channel", F.col("rank").cast("int").alias("rank"), "sender", "messages", "hits")
+
+
 # ---------------------------------------------------------------- SQL statements for DuckDB
 
 TERM_TRENDS_SQL = MATCHED_MESSAGES_SQL + """
@@ -91,3 +108,13 @@ SELECT make_timestamp(epoch_us(ts) // 600000000 * 600000000) AS window_start, ch
 FROM chat_lines WHERE text IS NOT NULL
 GROUP BY ALL HAVING count(*) >= 3
 """
+
+TOP_SENDERS_SQL = MATCHED_MESSAGES_SQL + """
+SELECT day, channel, rank::INTEGER AS rank, sender, messages, hits FROM (
+  SELECT day, channel, sender, messages, hits,
+         row_number() OVER (PARTITION BY day, channel ORDER BY messages DESC, sender ASC) AS rank
+  FROM (SELECT strftime(make_timestamp(epoch_us(ts)), '%Y-%m-%d') AS day, channel, sender,
+               count(*) AS messages, count(*) FILTER (WHERE is_hit) AS hits
+        FROM annotated GROUP BY ALL))
+WHERE rank <= 10
+"""
