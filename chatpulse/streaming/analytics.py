@@ -27,6 +27,8 @@ def subscribed_topics(spark: SparkSession, data_dir: str, snapshot_id: int | Non
     snaps = dr.chosen(tables.directory_snapshots(spark, data_dir), snapshot_id)
     subs = dr.subscriptions(dr.slots(dr.parsed(snaps)))
     rows = subs.select("topic").limit(dr.SUBSCRIPTION_SLOTS + 1).collect()
+    if len(rows) > dr.SUBSCRIPTION_SLOTS:
+        raise ValueError("a subscription holds at most 11 topics")
     return sorted(r.topic for r in rows)
 
 
