@@ -22,7 +22,7 @@ def render(node) -> str:
         return "{" + ",".join(json.dumps(k) + ":" + render(v) for k, v in node) + "}"
     if isinstance(node, list):
         return "[" + ",".join(render(v) for v in node) + "]"
-    return json.dumps(node)
+    return json.dumps(node, ensure_ascii=False)
 
 
 def recursive_names(node, inside=False):
@@ -43,8 +43,8 @@ def recursive_names(node, inside=False):
 def test_walk_matches_recursive_search(doc):
     text = render(doc)
     got = [j for _, _, j in js.name_slots(js.parse_document(text))]
-    want = [json.dumps(json.loads(t), ensure_ascii=False, separators=(",", ":")) for t in recursive_names(doc)]
-    assert got == want
+    # The walk keeps each name's text as written, repeated keys included.
+    assert got == recursive_names(doc)
 
 
 def test_malformed_and_missing_bodies():
@@ -52,3 +52,9 @@ def test_malformed_and_missing_bodies():
     out = js.directory_slots(pd.Series(['{"a": 1} tail', None, "NaN", '{"channel": {"name": "x"}}']))
     assert list(out["status"]) == [js.MALFORMED_BODY, js.MISSING_BODY, js.MALFORMED_BODY, js.OK]
     assert out["slots"][3] == [{"name": "x", "is_string": True, "json": '"x"'}]
+
+
+def test_repeated_keys_keep_their_text():
+    text = '{"channel": {"name": {"channel": null, "channel": null}}}'
+    assert js.name_slots(js.parse_document(text)) == [('{"channel":null,"channel":null}', False,
+                                                       '{"channel":null,"channel":null}')]
