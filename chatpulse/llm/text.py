@@ -102,14 +102,16 @@ class Rolling:
         return mix(h)
 
 
-def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs where ``inside`` holds, cut at the texts' ends."""
+def spans(inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs where ``inside`` holds, cut at the texts' ends and before ``cuts``."""
     n = len(inside)
     if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     joined = np.zeros(n + 1, bool)
     joined[1:n] = inside[1:] & inside[:-1]
     joined[offsets] = False
+    if cuts is not None:
+        joined[cuts] = False
     return np.flatnonzero(inside & ~joined[:n]), np.flatnonzero(inside & ~joined[1:]) + 1
 
 
