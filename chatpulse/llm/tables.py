@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatpulse.session import fresh_dir, table_path
 
@@ -27,3 +28,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = fresh_dir(df.sparkSession, "tables")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def beside(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df``, broadcast to joins if it is counted to be small; otherwise joins shuffle it."""
+    return F.broadcast(df) if df.count() <= most_rows else df
