@@ -97,9 +97,15 @@ def prefix_sets(docs: DataFrame, doc_id: str, text: str, block_bytes: int = ex.B
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the distinct pairs of set ids ``a``, ``b``, those with similar sets."""
+    """Of the distinct pairs of set ids ``a``, ``b``, those with similar sets.
+
+    The pairs go to the sets, so that only sets with a partner are shuffled.
+    """
     sets = sets.select("set_id", "shingles")
-    both = (pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b"))
+    pairs = materialized(pairs)
+    wanted = tables.beside(pairs.select("b").distinct())
+    both = sets.toDF("a", "a_set").join(tables.beside(pairs), "a").join(
+        sets.toDF("b", "b_set").join(wanted, "b", "left_semi"), "b")
 
     def compare(batches):
         for batch in batches:

@@ -30,6 +30,6 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def beside(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+def beside(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """``df``, broadcast to joins if it is counted to be small; otherwise joins shuffle it."""
     return F.broadcast(df) if df.count() <= most_rows else df
