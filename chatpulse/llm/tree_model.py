@@ -71,6 +71,11 @@ class TreeModel:
         self.nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in levels]
         for bit in range(8):
             self._weigh(levels, bit)
+        self.scores = self.log10(self.strings).astype(np.float32)
+
+    def __getstate__(self):
+        """The hash table stays behind; each process builds its own."""
+        return {name: value for name, value in vars(self).items() if name != "_table"}
 
     def _weigh(self, levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> None:
         seen, deeper = [], None
@@ -124,15 +129,14 @@ class TreeModel:
     @cached_property
     def _table(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
         """The known strings' scores in a hash table with open addressing."""
-        size = max(4, (4 * len(self.strings)).bit_length())
+        size = max(4, (2 * len(self.strings)).bit_length())
         keys, scores = np.full(1 << size, 2**64 - 1, np.uint64), np.zeros(1 << size, np.float32)
-        values = self.log10(self.strings).astype(np.float32)
         left, slots = np.arange(len(self.strings)), self._slots(self.strings, size)
         while len(left):
             free = keys[slots] == 2**64 - 1
             _, first = np.unique(slots[free], return_index=True)
             put = np.flatnonzero(free)[first]
-            keys[slots[put]], scores[slots[put]] = self.strings[left[put]], values[left[put]]
+            keys[slots[put]], scores[slots[put]] = self.strings[left[put]], self.scores[left[put]]
             stay = np.ones(len(left), bool)
             stay[put] = False
             left, slots = left[stay], (slots[stay] + 1) & ((1 << size) - 1)
@@ -259,7 +263,7 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
         order = np.argsort(hashes, kind="stable")
         return ex.totals_of(hashes[order], used[order])
 
-    told = tables.stored(ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED)))
+    told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         distinct = tokens = 0
@@ -270,12 +274,12 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
                 tokens += int(totals[first].sum(dtype=np.int64))
         yield pa.RecordBatch.from_arrays([pa.array([distinct]), pa.array([tokens])], ["d", "n"])
 
-    distinct, tokens = told.mapInArrow(tally, "d long, n long").agg(F.sum("d"), F.sum("n")).first()
     ends = docs.where(training).count()
-    distinct, tokens = (distinct or 0) + (ends > 0), (tokens or 0) + ends
+    whole = told.mapInArrow(tally, "d long, n long").agg(F.struct(
+        (F.coalesce(F.sum("d"), F.lit(0)) + int(ends > 0)).alias("distinct"),
+        (F.coalesce(F.sum("n"), F.lit(0)) + ends).alias("tokens"))).scalar()
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
-                        ("base_score", pa.float64()), ("score", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("score", pa.float64())])
 
     def rate(t: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(t):
@@ -287,11 +291,14 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
         chance = np.diff(np.concatenate([[0], np.cumsum(np.log10(seen + 1))])[firsts]) + math.log10(ends + 1)
         n_tokens = np.diff(firsts) + 1
         scores = [sent.value.text_scores(tx.LOWER[data], offsets) for _, _, data, offsets in tx.pieces(*tx.flat(t["text"]))]
-        return tx.table(schema, doc_id=t["doc_id"], n_tokens=n_tokens, n_known=known, train_tokens=np.full(len(t), tokens),
-                        base_score=chance - n_tokens * math.log10(tokens + distinct + 1), score=np.concatenate(scores))
-
-    return by_block.cogroup(told.groupBy(ex.BLOCK)).applyInArrow(
-        rate, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        return tx.table(schema, doc_id=t["doc_id"], n_tokens=n_tokens, n_known=known, counts=chance,
+                        score=np.concatenate(scores))
+
+    rated = by_block.cogroup(told.groupBy(ex.BLOCK)).applyInArrow(
+        rate, "doc_id long, n_tokens long, n_known long, counts double, score double")
+    return rated.withColumn("_whole", whole).select(
+        "doc_id", "n_tokens", "n_known", F.col("_whole.tokens").alias("train_tokens"), (F.col("counts") - F.col(
+            "n_tokens") * F.log10(F.col("_whole.tokens") + F.col("_whole.distinct") + 1)).alias("base_score"), "score")
 
 
 def held_out() -> F.Column:
