@@ -80,6 +80,23 @@ def name_slots(doc) -> list[tuple[str | None, bool, str]]:
     return out
 
 
+def listed_names(doc) -> list[tuple[str | None, bool, str]]:
+    """Slots for ``channel.name`` of each element of the top-level ``streams`` array.
+
+    Missing and null names take no place.  Of a repeated key the last value counts.
+    """
+    streams = _member(doc, "streams")
+    if not isinstance(streams, list) or isinstance(streams, _Object):
+        return []
+    names = (_member(_member(stream, "channel"), "name") for stream in streams)
+    return [_slot(name) for name in names if name is not None]
+
+
+def _member(node, key: str):
+    found = [v for k, v in node if k == key] if isinstance(node, _Object) else []
+    return found[-1] if found else None
+
+
 def _slot(value) -> tuple[str | None, bool, str]:
     text = json_text(value)
     if value is None:
@@ -94,8 +111,8 @@ def _clean(s: str) -> str:
     return s.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
 
 
-def directory_slots(bodies: pd.Series) -> pd.DataFrame:
-    """Vectorised over a batch of bodies: ``status`` and the list of ``slots``."""
+def directory_slots(bodies: pd.Series, find=name_slots) -> pd.DataFrame:
+    """Vectorised over a batch of bodies: ``status`` and the list of ``slots`` that ``find`` gives."""
     statuses, slots = [], []
     for body in bodies:
         if body is None:
@@ -109,5 +126,5 @@ def directory_slots(bodies: pd.Series) -> pd.DataFrame:
             slots.append([])
             continue
         statuses.append(OK)
-        slots.append([{"name": n, "is_string": s, "json": _clean(j)} for n, s, j in name_slots(doc)])
+        slots.append([{"name": n, "is_string": s, "json": _clean(j)} for n, s, j in find(doc)])
     return pd.DataFrame({"status": statuses, "slots": slots})

@@ -42,14 +42,23 @@ def _parse_batch(bodies):
     return directory_slots(bodies)
 
 
+def _list_batch(bodies):
+    return directory_slots(bodies, js.listed_names)
+
+
 # Marked non-deterministic so the optimizer never copies the call into both a
 # filter and a projection: each body is parsed exactly once.
 _parse_directory = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
+_list_directory = F.pandas_udf(_list_batch, PARSED).asNondeterministic()
 
 
-def parsed(snapshots: DataFrame) -> DataFrame:
-    """Snapshots with ``status`` (``ok``, ``missing_body``, ``malformed_body``) and ``slots``."""
-    return (snapshots.withColumn("parsed", _parse_directory(F.col("body")))
+def parsed(snapshots: DataFrame, known_shape: bool = False) -> DataFrame:
+    """Snapshots with ``status`` (``ok``, ``missing_body``, ``malformed_body``) and ``slots``.
+
+    With ``known_shape`` only the names under ``streams[*].channel.name`` are slots.
+    """
+    parse = _list_directory if known_shape else _parse_directory
+    return (snapshots.withColumn("parsed", parse(F.col("body")))
             .select(*[c for c in snapshots.columns if c != "body"],
                     F.col("parsed.status").alias("status"), F.col("parsed.slots").alias("slots")))
 

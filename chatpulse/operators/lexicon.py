@@ -4,8 +4,8 @@ Terms are the distinct lower-cased lines, not trimmed, so ``'zap '`` and
 ``'zap'`` differ and a blank line yields the empty term.  The term list is a
 small, fixed-size user input; matching ships it to every task as a hash set
 inside the plan (an ``InSet``), which keeps the per-message work in the JVM
-with no shuffle.  Its size is checked before that: a list larger than
-``max_terms`` is refused rather than silently inlined.
+with no shuffle.  That is safe because people write the list by hand: it does
+not grow with the chat.
 """
 
 from __future__ import annotations
@@ -13,14 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on terms shipped inside the plan; beyond it the lexicon is not
-# the small list this job is designed for.
-DEFAULT_MAX_TERMS = 50_000
-
-
-class LexiconTooLarge(ValueError):
-    """Raised when a lexicon exceeds the bound for in-plan matching."""
-
 
 def lexicon_terms(lines: DataFrame, keep_blank: bool = True) -> DataFrame:
     """One row per distinct lower-cased line: ``term`` and its ``first_line``.
@@ -36,11 +28,6 @@ def lexicon_terms(lines: DataFrame, keep_blank: bool = True) -> DataFrame:
     return terms
 
 
-def term_list(terms: DataFrame, max_terms: int = DEFAULT_MAX_TERMS) -> list[str]:
-    """The terms as a sorted Python list, reading at most ``max_terms + 1`` rows."""
-    rows = terms.select("term").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise LexiconTooLarge(
-            f"lexicon has more than {max_terms} terms; raise max_terms only if "
-            "every task can hold the whole list")
-    return sorted(r.term for r in rows)
+def term_list(terms: DataFrame) -> list[str]:
+    """The terms as a sorted Python list."""
+    return sorted(r.term for r in terms.select("term").collect())

@@ -19,24 +19,3 @@ def with_credited_term(messages: DataFrame, terms: Sequence[str], text: str = "t
     """Add only ``term``, the credited term (NULL for a non-hit)."""
     m = tx.matches(tx.tokens(F.col(text)), terms)
     return messages.withColumn("term", tx.credited_term(m))
-
-
-def with_matches_by_join(messages: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``matches`` by joining tokens with a term table, for lexicons too big to inline.
-
-    Each message's tokens are exploded with their positions and joined with
-    the terms on equality (adaptive execution broadcasts the term table when
-    it is small enough and splits hot tokens otherwise); the matches are then
-    regrouped per message, ordered by first position.  Messages without a
-    match keep an empty array.  Rows are regrouped by a per-row id, so
-    repeated rows stay separate.
-    """
-    cols = messages.columns
-    keyed = messages.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("*", F.posexplode_outer(tx.tokens(F.col(text))).alias("_pos", "_token"))
-    matched = exploded.join(terms.select(F.col("term").alias("_term")),
-                            F.col("_token") == F.col("_term"), "left")
-    firsts = F.array_sort(F.collect_list(F.when(F.col("_term").isNotNull(),
-                                                F.struct(F.col("_pos"), F.col("_term")))))
-    grouped = matched.groupBy("_row").agg(*[F.first(c).alias(c) for c in cols], firsts.alias("_firsts"))
-    return grouped.select(*cols, F.array_distinct(F.transform("_firsts", lambda s: s["_term"])).alias("matches"))

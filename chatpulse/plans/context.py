@@ -17,16 +17,13 @@ from chatpulse.sources import tables
 class ChatHistory:
     """The stored chat history of one data folder, with its lexicon.
 
-    ``keep_blank`` decides whether a blank lexicon line is the empty term;
-    ``max_terms`` bounds the lexicon that matching ships to every task.
+    ``keep_blank`` decides whether a blank lexicon line is the empty term.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, keep_blank: bool = True,
-                 max_terms: int = lx.DEFAULT_MAX_TERMS):
+    def __init__(self, spark: SparkSession, data_dir: str, keep_blank: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.keep_blank = keep_blank
-        self.max_terms = max_terms
 
     def chat(self) -> DataFrame:
         return tables.chat_lines(self.spark, self.data_dir)
@@ -44,39 +41,21 @@ class ChatHistory:
         return lx.lexicon_terms(tables.lexicon_lines(self.spark, self.data_dir), self.keep_blank)
 
     @cached_property
-    def inline_terms(self) -> list[str] | None:
-        """The terms as a list when the lexicon is small enough to ship in the plan."""
-        try:
-            return lx.term_list(self.terms_df(), self.max_terms)
-        except lx.LexiconTooLarge:
-            return None
-
-    @property
     def terms(self) -> list[str]:
-        if self.inline_terms is None:
-            raise lx.LexiconTooLarge("this job needs the lexicon inside the plan")
-        return self.inline_terms
-
-    # Matching: in-plan hash set for a bounded lexicon, a join beyond the bound.
+        """The lexicon's terms, which every plan ships to its tasks."""
+        return lx.term_list(self.terms_df())
 
     def with_matches(self, df: DataFrame, text: str = "text") -> DataFrame:
         """Add ``matches`` (distinct, first-occurrence order)."""
-        if self.inline_terms is not None:
-            return df.withColumn("matches", tx.matches(tx.tokens(F.col(text)), self.inline_terms))
-        return mt.with_matches_by_join(df, self.terms_df(), text)
+        return df.withColumn("matches", tx.matches(tx.tokens(F.col(text)), self.terms))
 
     def with_hit(self, df: DataFrame, text: str = "text") -> DataFrame:
         """Add ``is_hit``."""
-        if self.inline_terms is not None:
-            return mt.with_hit(df, self.inline_terms, text)
-        return self.with_matches(df, text).withColumn("is_hit", F.size("matches") > 0).drop("matches")
+        return mt.with_hit(df, self.terms, text)
 
     def with_credited_term(self, df: DataFrame, text: str = "text") -> DataFrame:
         """Add ``term``, the credited term (NULL for a non-hit)."""
-        if self.inline_terms is not None:
-            return mt.with_credited_term(df, self.inline_terms, text)
-        return (self.with_matches(df, text).withColumn("term", tx.credited_term(F.col("matches")))
-                .drop("matches"))
+        return mt.with_credited_term(df, self.terms, text)
 
     def exploded_matches(self, df: DataFrame, text: str = "text") -> DataFrame:
         """One row per message and each of its distinct matches."""

@@ -25,22 +25,11 @@ def parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
 def directory_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel names per snapshot in listing order, for the known response shape.
 
-    Only ``streams[*].channel.name`` counts, read natively as a variant so a
-    number keeps its JSON text; names that are missing or JSON null take no
-    position.  Whether a body is one complete document is decided by the
-    strict parser that also drives the slot walk.
+    Only ``streams[*].channel.name`` counts.  A name that is not a string keeps
+    its JSON text as written; missing and null names take no position.
     """
-    snaps = parsed_snapshots(spark, data_dir).where(F.col("status") == F.lit(js.OK)).select("snapshot_id")
-    bodies = _snapshots(spark, data_dir).select("snapshot_id", "body").join(snaps, "snapshot_id", "left_semi")
-    streams = "try_variant_get(try_parse_json(body), '$.streams', 'array<variant>')"
-    names = F.expr(f"filter(transform({streams}, s -> try_variant_get(s, '$.channel.name')), "
-                   "v -> v IS NOT NULL AND NOT is_variant_null(v))")
-    listed = bodies.select("snapshot_id", F.posexplode(names).alias("pos", "v"))
-    is_string = F.expr("schema_of_variant(v) = 'STRING'")
-    return listed.select(
-        "snapshot_id", F.col("pos").cast("long").alias("pos"),
-        F.when(is_string, F.expr("variant_get(v, '$', 'string')")).otherwise(F.expr("to_json(v)")).alias("name"),
-        is_string.alias("is_string"))
+    return dr.slots(dr.parsed(_snapshots(spark, data_dir), known_shape=True)).select(
+        "snapshot_id", "pos", "name", "is_string")
 
 
 def directory_channels_recursive(spark: SparkSession, data_dir: str) -> DataFrame:

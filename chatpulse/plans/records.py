@@ -24,7 +24,7 @@ from chatpulse.session import fresh_dir, materialized
 from chatpulse.sources import topics
 
 # Default home channel of the promotion bot.
-DEFAULT_HOME = "#aceprune1"
+DEFAULT_HOME = "#home"
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()),
@@ -191,7 +191,7 @@ SELECT window_end, substr(channel, 2) || '_results', NULL, 'TotalMsg,' || messag
 """
 
 HOST_COMMANDS_SQL = MATCHED_MESSAGES_SQL + _PER_CHANNEL_CTE + """
-SELECT window_end, '#aceprune1' AS target, '.host ' || substr(channel, 2) AS command FROM lead
+SELECT window_end, '#home' AS target, '.host ' || substr(channel, 2) AS command FROM lead
 """
 
 RESULT_PREVIEW_SQL = MATCHED_MESSAGES_SQL + _PER_CHANNEL_CTE + """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions import windows as W
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
+from chatpulse.session import materialized
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 
 HOUR_SECONDS = 3600
@@ -23,8 +24,9 @@ def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     h = ChatHistory(spark, data_dir)
     used = h.exploded_matches(h.messages().select("ts", "text"))
-    per_hour = (used.groupBy("term", W.tumbling_window_start(F.col("ts"), HOUR_SECONDS).alias("hour"))
-                .agg(F.count(F.lit(1)).alias("hits")))
+    # Both sides of the join read these counts, so the chat is scanned once.
+    per_hour = materialized(used.groupBy("term", W.tumbling_window_start(F.col("ts"), HOUR_SECONDS).alias("hour"))
+                            .agg(F.count(F.lit(1)).alias("hits")))
     earlier = per_hour.select("term", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
                               F.col("hits").alias("previous_hits"))
     return (per_hour.join(earlier, ["term", "hour"], "left")

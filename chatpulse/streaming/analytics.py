@@ -19,7 +19,6 @@ from chatpulse.operators import directory as dr
 from chatpulse.sources import tables
 from chatpulse.sources import topics as topics_mod
 from chatpulse.streaming import jobs
-from chatpulse.streaming import tallies as st
 
 
 def subscribed_topics(spark: SparkSession, data_dir: str, snapshot_id: int | None = None) -> list[str]:
@@ -33,9 +32,9 @@ def subscribed_topics(spark: SparkSession, data_dir: str, snapshot_id: int | Non
 
 
 def run_analytics(spark: SparkSession, source, terms: Sequence[str], topics: Sequence[str],
-                  out_dir: str, checkpoint: str, delay: str = st.DEFAULT_DELAY,
-                  trigger: dict | None = None, preview: bool = True,
-                  quarantine: bool = True, kafka_servers: str | None = None) -> jobs.WindowedRun:
+                  out_dir: str, checkpoint: str, *, delay: str,
+                  trigger: dict | None = None, preview: bool = True, quarantine: bool = True,
+                  kafka_servers: str | None = None, max_files_per_trigger: int | None = None) -> jobs.WindowedRun:
     """Run (or resume) the analytics job over ``source``: a folder of broker files or a
     streaming DataFrame of broker records (for example ``sources.broker_kafka``).
 
@@ -50,11 +49,14 @@ def run_analytics(spark: SparkSession, source, terms: Sequence[str], topics: Seq
         if kafka_servers:
             topics_mod.kafka_writer(jobs.records_of(batch), kafka_servers).save()
 
+    # Both queries run side by side, so that records are set aside on a live trigger too.
+    aside = jobs.start_rejects(spark, source, f"{out_dir}/rejects", f"{checkpoint}-rejects", trigger,
+                               max_files_per_trigger) if quarantine else None
     run = jobs.run_windowed(spark, source, terms, out_dir, checkpoint,
-                            {"records": (jobs.records_of, ["topic"])},
-                            topics=topics, delay=delay, trigger=trigger, on_batch=on_batch)
-    if quarantine:
-        jobs.run_rejects(spark, source, f"{out_dir}/rejects", f"{checkpoint}-rejects", trigger=trigger)
+                            {"records": (jobs.records_of, ["topic"])}, topics=topics, delay=delay,
+                            trigger=trigger, on_batch=on_batch, max_files_per_trigger=max_files_per_trigger)
+    if aside is not None:
+        jobs.wait(aside)
     return run
 
 

@@ -80,6 +80,14 @@ def test_known_shape_channels(spark, folder):
     assert 8 not in got and 10 not in got
 
 
+def test_known_shape_keeps_text_and_the_last_of_repeated_keys():
+    from chatpulse.functions import json_slots as js
+    body = ('{"streams": [{"channel": {"name": "x", "name": 7.50}}, {"channel": {"name": 1e3}}, {"channel": {"name": null}},'
+            '{"channel": 1}, 2, {"channel": {"name": {"b": 1, "a": [2.0]}}}], "name": "no"}')
+    found = [(name, is_string) for name, is_string, _ in js.listed_names(js.parse_document(body))]
+    assert found == [("7.50", False), ("1e3", False), ('{"b":1,"a":[2.0]}', False)]
+
+
 def test_subscriptions_apply_the_limit_first(spark, folder):
     got = _by_snapshot(spark_rows(dq.subscriptions(spark, folder)))
     assert got[1] == sorted((n, i) for i, n in enumerate(FOURTEEN[:11]))
