@@ -32,7 +32,7 @@ DEPTH, MAX_STRINGS = 5, 1 << 22
 END = 255  # stands in no UTF-8 text: ends a text, and fills the context before it
 _SCATTER = 0x9E3779B97F4A7C15
 _GATHER = np.uint64(pow(_SCATTER, -1, 2**64))
-_CHUNK = 1 << 22
+_CHUNK, _SOME = 1 << 21, 1 << 16
 
 
 def strings(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
@@ -53,7 +53,10 @@ def strings(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
-    shift = sum(np.log(x + k) for k in range(8))
+    shift = x.copy()
+    for k in range(1, 8):
+        shift *= x + k
+    np.log(shift, out=shift)
     x = x + 8
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
@@ -71,7 +74,8 @@ class TreeModel:
         self.nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in levels]
         for bit in range(8):
             self._weigh(levels, bit)
-        self.scores = self.log10(self.strings).astype(np.float32)
+        self.scores = np.concatenate([np.zeros(0, np.float32), *[
+            self.log10(self.strings[k:k + _SOME]).astype(np.float32) for k in range(0, len(self.strings), _SOME)]])
 
     def __getstate__(self):
         """The hash table stays behind; each process builds its own."""
@@ -84,7 +88,9 @@ class TreeModel:
             if not len(keys):
                 seen.append((keys, np.zeros(0), np.zeros(0), np.zeros(0, int)))
                 continue
-            known, first = np.unique(keys >> np.uint64(8 - bit), return_index=True)
+            known = keys >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
+            known = known[first]
             n = np.add.reduceat(counts, first).astype(float)
             ones = np.add.reduceat(counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64), first)
             own = _log_gamma(n - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
@@ -100,12 +106,12 @@ class TreeModel:
             seen.append((known, weight, (ones + 0.5) / (n + 1), up))
             deeper = known, n, total
         seen.reverse()
-        for depth in range(self.depth + 1):
+        for depth in range(self.depth, -1, -1):
             chance, at = seen[depth][2], np.arange(len(seen[depth][0]))
             for shorter in range(depth - 1, -1, -1):
                 at = seen[shorter][3][at]
                 chance = seen[shorter][1][at] * seen[shorter][2][at] + (1 - seen[shorter][1][at]) * chance
-            self.nodes[depth].append((seen[depth][0], chance.astype(np.float32)))
+            self.nodes[depth].append((seen.pop()[0], chance.astype(np.float32)))
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """The log10 probability of each packed string's last byte after the bytes before it."""
@@ -224,9 +230,9 @@ def fit(docs: DataFrame, text: str = "text", depth: int = DEPTH, max_strings: in
             least[level] = power
     levels = []
     for level in range(depth + 1):
-        rows = counted.where((F.col("level") == level) & (F.col("power") >= least[level])).select("keys", "counts").collect()
-        keys = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(r["keys"], np.uint64) for r in rows]])
-        counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r["counts"], np.int64) for r in rows]])
+        rows = counted.where((F.col("level") == level) & (F.col("power") >= least[level])).select("keys", "counts").toArrow()
+        keys = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"]]])
+        counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(x.as_buffer(), np.int64) for x in rows["counts"]]])
         order = np.argsort(keys)
         levels.append((keys[order], counts[order]))
     return TreeModel(levels)
