@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 BLOCK_BYTES = 4 << 20
 ASKED = "_block long, part int, keys binary, counts binary"
-TOLD = "_block long, part int, totals binary, first binary"
+TOLD = "_block long, part int, totals binary, first binary, known long, total long"
 ASKED_ARROW = pa.schema([(BLOCK, pa.int64()), ("part", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
-TOLD_ARROW = pa.schema([(BLOCK, pa.int64()), ("part", pa.int32()), ("totals", pa.binary()), ("first", pa.binary())])
+TOLD_ARROW = pa.schema([(BLOCK, pa.int64()), ("part", pa.int32()), ("totals", pa.binary()), ("first", pa.binary()),
+                        ("known", pa.int64()), ("total", pa.int64())])
 
 
 def blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -83,7 +84,11 @@ def totals_of(keys: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray,
 
 
 def answer(asked: DataFrame) -> DataFrame:
-    """For each asked key its total over all blocks, and whether the block is the first to hold it."""
+    """For each asked key its total over all blocks, and whether the block is the first to hold it.
+
+    ``known`` counts the keys with a total that the row is the first to hold, and
+    ``total`` sums them up, so both can be added over all rows.
+    """
     return asked.groupBy("part").applyInArrow(_sum_up, TOLD)
 
 
@@ -101,10 +106,13 @@ def _sum_up(rows: pa.Table) -> pa.Table:
     totals, first = np.empty(len(keys), np.uint32), np.empty(len(keys), bool)
     totals[order] = np.minimum(sums, 2**32 - 1)[np.cumsum(new) - 1]
     first[order] = new
+    totals, first = np.split(totals, ends[:-1]), np.split(first, ends[:-1])
     return pa.Table.from_arrays([
         rows[BLOCK].combine_chunks(), rows["part"].combine_chunks(),
-        pa.array([x.tobytes() for x in np.split(totals, ends[:-1])], pa.binary()),
-        pa.array([np.packbits(x).tobytes() for x in np.split(first, ends[:-1])], pa.binary())], schema=TOLD_ARROW)
+        pa.array([x.tobytes() for x in totals], pa.binary()),
+        pa.array([np.packbits(x).tobytes() for x in first], pa.binary()),
+        pa.array([int(np.count_nonzero(t[f])) for t, f in zip(totals, first, strict=True)], pa.int64()),
+        pa.array([int(t[f].sum(dtype=np.int64)) for t, f in zip(totals, first, strict=True)], pa.int64())], schema=TOLD_ARROW)
 
 
 def read_answer(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -271,19 +271,10 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
 
     told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED))
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct = tokens = 0
-        for batch in batches:
-            for part in range(len(batch)):
-                totals, first = ex.read_answer(pa.Table.from_batches([batch.slice(part, 1)]))
-                distinct += int((totals[first] > 0).sum())
-                tokens += int(totals[first].sum(dtype=np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array([distinct]), pa.array([tokens])], ["d", "n"])
-
     ends = docs.where(training).count()
-    whole = told.mapInArrow(tally, "d long, n long").agg(F.struct(
-        (F.coalesce(F.sum("d"), F.lit(0)) + int(ends > 0)).alias("distinct"),
-        (F.coalesce(F.sum("n"), F.lit(0)) + ends).alias("tokens"))).scalar()
+    whole = told.agg(F.struct(
+        (F.coalesce(F.sum("known"), F.lit(0)) + int(ends > 0)).alias("distinct"),
+        (F.coalesce(F.sum("total"), F.lit(0)) + ends).alias("tokens"))).scalar()
     sent = docs.sparkSession.sparkContext.broadcast(model)
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("score", pa.float64())])
 
