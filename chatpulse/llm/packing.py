@@ -45,7 +45,7 @@ class WordEncoder:
     table starts anew.
     """
 
-    def __init__(self, definition: str, max_words: int = 1 << 21):
+    def __init__(self, definition: str, max_words: int = 1 << 20):
         self.definition, self.max_words = definition, max_words
         self._clear()
 
