@@ -4,13 +4,14 @@ The report has one row per sampling window and channel: messages, hits, top
 term and whether the channel led the window.  Everything in it derives from
 an additive table of *tallies* (messages per window, channel and credited
 term, with a NULL term for non-hits), which is stored beside the report.
-New chat therefore never needs the old chat: its tallies are added to the
-stored tallies of the windows it touches, and only those windows' report rows
-are recomputed and rewritten.
-
-Both tables are partitioned by the window's UTC day and by window, so a
-merge overwrites exactly the windows it changed (dynamic partition
-overwrite) and leaves every other file alone.
+New chat therefore never needs the old chat: its tallies are stored under the
+name of its arrival, all arrivals' tallies of the windows it touches are
+summed, and only those windows' report rows are rewritten.  An arrival merged
+again, say after a failure, replaces its own tallies and changes nothing.
+
+The report is partitioned by the window's UTC day and by window, so a merge
+overwrites exactly the windows it changed (dynamic partition overwrite) and
+leaves every other file alone.
 """
 
 from __future__ import annotations
@@ -23,18 +24,19 @@ from chatpulse.functions import windows as W
 from chatpulse.operators import messages as msg
 from chatpulse.operators import tallies as tl
 from chatpulse.plans.context import ChatHistory
-from chatpulse.session import fresh_dir
+from chatpulse.session import fresh_dir, materialized
 
 REPORT_COLUMNS = ["window_end", "channel", "messages", "hits", "top_term", "is_leader"]
 PARTITIONS = ["day", "window_id"]
+TALLY_PARTITIONS = ["arrival", "day"]
 
 TALLY_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()),
     T.StructField("channel", T.StringType()),
     T.StructField("term", T.StringType()),
     T.StructField("n", T.LongType()),
+    T.StructField("arrival", T.StringType()),
     T.StructField("day", T.StringType()),
-    T.StructField("window_id", T.LongType()),
 ])
 REPORT_SCHEMA = T.StructType([
     T.StructField("window_end", T.TimestampType()),
@@ -77,44 +79,31 @@ class HistoryReport:
     def report_path(self) -> str:
         return f"{self.root}/report"
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        (df.hint("rebalance", *PARTITIONS).write.mode(mode)
+    def _write(self, df: DataFrame, path: str, mode: str, partitions: list[str]) -> None:
+        (df.hint("rebalance", *partitions).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(path))
-
-    def build(self, chat: DataFrame) -> None:
-        """Write the report of ``chat`` from scratch.
-
-        The tallies are an aggregate (windows x channels x terms at most), so
-        they are kept in executor storage while both tables are written,
-        instead of scanning the chat twice.
-        """
-        tallies = with_partitions(chat_tallies(chat, self.matcher)).persist()
-        try:
-            self._write(tallies, self.tallies_path, "errorifexists")
-            report = with_partitions(tl.window_report(tallies.drop(*PARTITIONS)))
-            self._write(report, self.report_path, "errorifexists")
-        finally:
-            tallies.unpersist()
-
-    def merge(self, chat: DataFrame) -> None:
-        """Add a batch of new chat; rewrite only the windows it touches.
-
-        The touched window partitions of this report's own two tables are
-        replaced (dynamic partition overwrite); nothing else is removed.
+         .partitionBy(*partitions).parquet(path))
+
+    def _store(self, chat: DataFrame, arrival: str, mode: str) -> None:
+        new = with_partitions(chat_tallies(chat, self.matcher)).drop("window_id").withColumn("arrival", F.lit(arrival))
+        self._write(new, self.tallies_path, mode, TALLY_PARTITIONS)
+        stored = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
+        touched = stored.where(F.col("arrival") == arrival).select("day", "window_end").distinct()
+        summed = (stored.join(touched, ["day", "window_end"], "left_semi")
+                  .groupBy("window_end", "channel", "term").agg(F.sum("n").alias("n")))
+        self._write(with_partitions(tl.window_report(materialized(summed))), self.report_path, mode, PARTITIONS)
+
+    def build(self, chat: DataFrame, arrival: str = "first") -> None:
+        """Write the report of ``chat`` from scratch; fails if there is one already."""
+        self._store(chat, arrival, "errorifexists")
+
+    def merge(self, chat: DataFrame, arrival: str) -> None:
+        """Add new chat under the name ``arrival``; rewrite only the windows it touches.
+
+        A repeated merge must bring the same chat under the same name.  Only
+        partitions of this report's own two tables are replaced.
         """
-        new = with_partitions(chat_tallies(chat, self.matcher))
-        old = self.spark.read.schema(TALLY_SCHEMA).parquet(self.tallies_path)
-        touched = new.select(*PARTITIONS).distinct()
-        merged = (old.join(touched, PARTITIONS, "left_semi").unionByName(new)
-                  .groupBy("window_end", "channel", "term", *PARTITIONS)
-                  .agg(F.sum("n").alias("n")))
-        # The merge reads the folder it is about to overwrite: stage it first.
-        staging = fresh_dir(self.spark, "history-merge")
-        merged.write.parquet(staging)
-        staged = self.spark.read.schema(TALLY_SCHEMA.fromJson(TALLY_SCHEMA.jsonValue())).parquet(staging)
-        self._write(staged.select(*TALLY_SCHEMA.fieldNames()), self.tallies_path, "overwrite")
-        self._write(with_partitions(tl.window_report(staged.drop(*PARTITIONS))), self.report_path, "overwrite")
+        self._store(chat, arrival, "overwrite")
 
     def read(self) -> DataFrame:
         """The stored report, with the report columns only."""

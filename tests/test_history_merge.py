@@ -48,7 +48,13 @@ def test_merge_rewrites_only_touched_windows(spark, tmp_path):
     untouched = {p: t for p, t in before.items() if "window_id=1704069000" in p or "window_id=1704069600" in p}
     assert untouched, "the 00:30 and 00:40 windows were written"
 
-    report.merge(spark.createDataFrame(SECOND, tables.CHAT_LINES))
+    spark.createDataFrame(FIRST, tables.CHAT_LINES).write.parquet(f"{tmp_path}/half/chat_lines.parquet")
+    spark.createDataFrame([(1, "zap"), (2, "wow")], tables.LEXICON_LINES).write.parquet(
+        f"{tmp_path}/half/lexicon_lines.parquet")
+    assert spark_rows(report.read()) == spark_rows(wq.history_report(spark, f"{tmp_path}/half"))
+
+    for _ in range(2):  # a repeated merge changes nothing
+        report.merge(spark.createDataFrame(SECOND, tables.CHAT_LINES), "second")
     after = files_under(report.report_path)
     assert all(after.get(p) == t for p, t in untouched.items())
     assert spark_rows(report.read()) == spark_rows(wq.history_report(spark, data))
