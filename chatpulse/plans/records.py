@@ -131,23 +131,21 @@ def preview_rows(hit_counts: DataFrame, leaders: DataFrame, top_terms: DataFrame
 def result_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Console preview of each window: first 10 rows of hits, leader and top terms.
 
-    All three results come from one materialized tally of the chat.
+    All three results come from one materialized tally of the chat.  The
+    preview is printed window by window, and returned.
     """
     tallies = materialized(wq.tallies(ChatHistory(spark, data_dir)))
     hits = (tl.channel_summary(tallies).where(F.col("hits") > 0)
             .select("window_end", "channel", "hits"))
     credited = tallies.where(F.col("term").isNotNull()).select("window_end", "channel", "term", "n")
-    return preview_rows(hits, tl.leaders(hits), tl.top_terms(credited))
+    preview = materialized(preview_rows(hits, tl.leaders(hits), tl.top_terms(credited)))
+    print_preview(preview)
+    return preview
 
 
-def print_preview(preview: DataFrame, limit_windows: int | None = None) -> None:
-    """Print a preview, one block per window and result, as windows complete."""
-    rows = preview.orderBy("window_end", "result", "rank")
-    if limit_windows is not None:
-        ends = [r.window_end for r in preview.select("window_end").distinct()
-                .orderBy("window_end").limit(limit_windows).collect()]
-        rows = rows.where(F.col("window_end").isin(ends))
-    for r in rows.toLocalIterator():
+def print_preview(preview: DataFrame) -> None:
+    """Print a preview window by window; the driver holds one partition of it at a time."""
+    for r in preview.orderBy("window_end", "result", "rank").toLocalIterator():
         term = "" if r.term is None else f" {r.term!r}"
         print(f"{r.window_end} {r.result:<8} {r.rank:>2} {r.channel}{term} {r.n}")
 

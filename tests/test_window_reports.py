@@ -31,3 +31,11 @@ CASES = [
 def test_report_matches_sql(spark, folder, query, sql):
     path = data_dir(folder)
     assert_same_rows(query(spark, path), duck_connection(path), sql)
+
+
+def test_preview_is_printed(spark, capsys):
+    from chatpulse.plans import records as rq
+    rows = rq.result_preview(spark, data_dir("odd")).collect()
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == len(rows)
+    assert printed == sorted(printed, key=lambda line: line[:19])
