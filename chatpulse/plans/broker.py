@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatpulse.functions import records as rec
 from chatpulse.operators import broker as bk
-from chatpulse.operators import sequence as sq
 from chatpulse.session import fresh_dir
 from chatpulse.sources import tables
 
 # Offsets per look-back bucket when searching for gaps.
 OFFSET_BLOCK = 1 << 20
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -28,15 +31,17 @@ def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker dump as chat messages: usable records, each record id once.
 
     Records are filtered before the de-duplicating shuffle, so only usable
-    rows cross the network.
+    rows cross the network.  The number of records left out is logged, per reason.
     """
+    for row in decode_counts(spark, data_dir).collect():
+        log.warning("left out %d broker records: %s", row.records, row.reason)
     return bk.distinct_records(bk.decode(tables.topic_log(spark, data_dir)))
 
 
 def decode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct records were left out, per reason."""
-    records = bk.distinct_records(tables.topic_log(spark, data_dir).select(*bk.RECORD_ID, "key", "value"))
-    return bk.rejected(records).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
+    rejected = bk.rejected(tables.topic_log(spark, data_dir).select(*bk.RECORD_ID, "key", "value"))
+    return rejected.dropDuplicates(bk.RECORD_ID).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +68,19 @@ def rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None =
 def topic_offset_gaps(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
     """Runs of offsets missing inside each topic partition's offset range.
 
-    Each present offset is compared with the previous present one; the look
-    back runs per block of offsets, so a busy partition is spread over many
-    tasks.
+    Each present offset is compared with the previous present one inside its
+    block of offsets, so a busy partition is spread over many tasks.  Between
+    blocks, a block's least offset is compared with the greatest before it.
+    Repeated records cannot open a gap.
     """
-    offsets = tables.topic_log(spark, data_dir).select("topic", "partition", "offset").distinct()
-    prev = sq.with_previous(offsets, ["topic", "partition"], ["offset"], ["offset"],
-                            F.floor(F.col("offset") / block))
-    gaps = prev.where(F.col("prev_offset").isNotNull() & (F.col("offset") > F.col("prev_offset") + 1))
+    offsets = tables.topic_log(spark, data_dir).select(
+        "topic", "partition", "offset", F.floor(F.col("offset") / block).alias("block"))
+    inside = offsets.withColumn("prev_offset", F.lag("offset").over(
+        Window.partitionBy("topic", "partition", "block").orderBy("offset")))
+    between = offsets.groupBy("topic", "partition", "block").agg(
+        F.min("offset").alias("offset"), F.max("offset").alias("last")).withColumn(
+        "prev_offset", F.lag("last").over(Window.partitionBy("topic", "partition").orderBy("block"))).drop("last")
+    gaps = inside.unionByName(between).where(F.col("prev_offset").isNotNull() & (F.col("offset") > F.col("prev_offset") + 1))
     return gaps.select("topic", "partition", (F.col("prev_offset") + 1).alias("gap_first"),
                        (F.col("offset") - 1).alias("gap_last"),
                        (F.col("offset") - F.col("prev_offset") - 1).alias("missing"))

@@ -62,3 +62,12 @@ def test_offset_gaps_on_a_dump_with_holes(spark, tmp_path):
     for block in (2, 1 << 20):
         got = spark_rows(bq.topic_offset_gaps(spark, path, block=block))
         assert got == sorted([("a", 0, 7, 8, 2), ("a", 0, 11, 13, 3), ("b", 0, 101, 102, 2)], key=repr)
+
+
+def test_records_left_out_are_counted(spark, caplog):
+    path = data_dir("odd")
+    rejected = duck_connection(path).sql(bq.REJECTED_MESSAGES_SQL)
+    want = dict(rejected.filter("source = 'topic_log'").aggregate("reason, count(*)").fetchall())
+    assert want
+    bq.decoded_messages(spark, path)
+    assert {r.args[1]: r.args[0] for r in caplog.records if r.name == bq.__name__} == want
