@@ -14,6 +14,8 @@ small walk runs in Python, one Arrow batch of bodies at a time.
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
 
 import pandas as pd
 
@@ -26,36 +28,103 @@ class _Object(list):
     """A JSON object as its ordered list of (key, value) pairs."""
 
 
-class _Number(str):
+class _Text(str):
+    """JSON text that is written as it stands."""
+
+
+class _Number(_Text):
     """A JSON number kept as the text it was written with."""
 
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+_SCALAR = re.compile(r"true|false|null|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?")
+_CONSTANTS = {"true": True, "false": False, "null": None}
+
+
 def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
 def parse_document(body: str):
     """Parse one complete JSON document, keeping key order and number text."""
-    return json.loads(body, object_pairs_hook=_Object, parse_int=_Number,
-                      parse_float=_Number, parse_constant=_reject_constant)
+    try:
+        return json.loads(body, object_pairs_hook=_Object, parse_int=_Number,
+                          parse_float=_Number, parse_constant=_reject_constant)
+    except RecursionError:
+        return parse_nested(body)
+
+
+def parse_nested(body: str):
+    """The same for documents of any depth: open objects and arrays wait on a list."""
+    def skip(at: int) -> int:
+        return _SPACE.match(body, at).end()
+
+    def read_key(at: int) -> tuple[str, int]:
+        at = skip(at)
+        if body[at:at + 1] != '"':
+            raise ValueError(f"no key at {at}")
+        key, at = scanstring(body, at + 1, True)
+        at = skip(at)
+        if body[at:at + 1] != ":":
+            raise ValueError(f"no colon at {at}")
+        return key, at + 1
+
+    waiting: list[list] = []  # each with the key that its next value belongs to
+    at = 0
+    while True:
+        at = skip(at)
+        sign = body[at:at + 1]
+        if sign in ("{", "["):
+            value = _Object() if sign == "{" else []
+            at = skip(at + 1)
+            if body[at:at + 1] != ("}" if sign == "{" else "]"):
+                key, at = read_key(at) if sign == "{" else (None, at)
+                waiting.append([value, key])
+                continue
+            at += 1
+        elif sign == '"':
+            value, at = scanstring(body, at + 1, True)
+        else:
+            found = _SCALAR.match(body, at)
+            if not found:
+                raise ValueError(f"no value at {at}")
+            value, at = _CONSTANTS.get(found[0], _Number(found[0])), found.end()
+        while True:
+            at = skip(at)
+            if not waiting:
+                if at < len(body):
+                    raise ValueError(f"text after the document at {at}")
+                return value
+            node, key = waiting[-1]
+            is_object = isinstance(node, _Object)
+            node.append((key, value) if is_object else value)
+            sign, at = body[at:at + 1], at + 1
+            if sign == ",":
+                if is_object:
+                    waiting[-1][1], at = read_key(at)
+                break
+            if sign != ("}" if is_object else "]"):
+                raise ValueError(f"not closed at {at - 1}")
+            value = waiting.pop()[0]
 
 
 def json_text(value) -> str:
     """Compact JSON text of a parsed value, keys in document order."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, _Object):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + json_text(v)
-                              for k, v in value) + "}"
-    return "[" + ",".join(json_text(v) for v in value) + "]"
+    out, rest = [], [value]
+    while rest:
+        node = rest.pop()
+        if isinstance(node, _Text):
+            out.append(node)
+        elif isinstance(node, list):
+            is_object = isinstance(node, _Object)
+            parts = [_Text("{" if is_object else "[")]
+            for i, item in enumerate(node):
+                key, item = (json.dumps(item[0], ensure_ascii=False) + ":", item[1]) if is_object else ("", item)
+                parts += [_Text("," * (i > 0) + key), item]
+            rest.extend(reversed([*parts, _Text("}" if is_object else "]")]))
+        else:
+            out.append(json.dumps(node, ensure_ascii=False))
+    return "".join(out)
 
 
 def name_slots(doc) -> list[tuple[str | None, bool, str]]:
@@ -101,7 +170,7 @@ def _slot(value) -> tuple[str | None, bool, str]:
     text = json_text(value)
     if value is None:
         return None, False, text
-    if isinstance(value, str) and not isinstance(value, _Number):
+    if isinstance(value, str) and not isinstance(value, _Text):
         return _clean(value), True, text
     return text, False, text
 
@@ -121,7 +190,7 @@ def directory_slots(bodies: pd.Series, find=name_slots) -> pd.DataFrame:
             continue
         try:
             doc = parse_document(body)
-        except (ValueError, RecursionError):
+        except ValueError:
             statuses.append(MALFORMED_BODY)
             slots.append([])
             continue

@@ -58,3 +58,27 @@ def test_repeated_keys_keep_their_text():
     text = '{"channel": {"name": {"channel": null, "channel": null}}}'
     assert js.name_slots(js.parse_document(text)) == [('{"channel":null,"channel":null}', False,
                                                        '{"channel":null,"channel":null}')]
+
+
+def test_deep_documents():
+    import pandas as pd
+
+    from chatpulse.functions.json_slots import directory_slots
+    for depth in (1_200, 60_000):
+        deep = "[" * depth + "7.50" + "]" * depth
+        body = '{"a":' + deep + ',"channel":{"name":' + deep + '}}'
+        found = directory_slots(pd.Series([body, body + "x", body[:-1]]))
+        assert found["status"].tolist() == ["ok", "malformed_body", "malformed_body"]
+        assert found["slots"][0] == [{"name": deep, "is_string": False, "json": deep}]
+
+
+def test_both_parsers_agree():
+    import pytest
+
+    from chatpulse.functions.json_slots import parse_document, parse_nested
+    for body in ('{"a": [1, 2.50, -0, 1e3, true, false, null, "x\\u00e9\\n"], "a": {}, "b": [[], {"c": "d"}]}', " 7 ", '""', "[ ]"):
+        assert parse_nested(body) == parse_document(body)
+    for body in ("", "[1,]", '{"a":1,}', "{1:2}", "[1 2]", "01", "NaN", "[1}", '{"a" 1}', '"x', "[", "1 1", "tru", "-", '"a\nb"'):
+        for parse in (parse_nested, parse_document):
+            with pytest.raises(ValueError):
+                parse(body)
