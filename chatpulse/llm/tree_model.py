@@ -8,19 +8,21 @@ averaging over all context trees.  The mixture is exact for everything seen in
 training; a context not seen there is predicted from the longest part of it
 that was.
 
-Training counts byte strings in parallel, over all training texts.  What is
-sent to the tasks for scoring is bounded by ``max_strings`` for each depth:
-beyond it the rarest strings count in their shorter contexts only.
+The tree never stands in one place.  Blocks of texts ask for their distinct byte
+strings, and say how often each occurs in training.  The strings are added up by
+a hash, then dealt out by the last three bytes of their contexts, so that a task
+holds whole subtrees.  What a subtree weighs goes to the tasks of the shorter
+contexts, up to the root, and the mixed chances come back the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +30,15 @@ from chatpulse.llm import exchange as ex
 from chatpulse.llm import tables
 from chatpulse.llm import text as tx
 
-DEPTH, MAX_STRINGS = 5, 1 << 22
+DEPTH = 5
 END = 255  # stands in no UTF-8 text: ends a text, and fills the context before it
-_SCATTER = 0x9E3779B97F4A7C15
-_GATHER = np.uint64(pow(_SCATTER, -1, 2**64))
-_CHUNK, _SOME = 1 << 21, 1 << 16
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+_GATHER = np.uint64(pow(int(_SCATTER), -1, 2**64))
+_ASKED = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+                    ("below", pa.binary())])
+_TOLD = pa.schema([("part", pa.int64()), ("source", pa.int32()), ("values", pa.binary())])
+_ASKED_DDL = "part int, source long, keys binary, counts binary, below binary"
+_TOLD_DDL = "part long, source int, values binary"
 
 
 def strings(data: np.ndarray, offsets: np.ndarray, depth: int) -> np.ndarray:
@@ -61,181 +67,171 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-class TreeModel:
-    """For each depth and bit, the known contexts and the chance that the bit is set.
+class _Level:
+    """The nodes of all contexts of one length, as seen from each string and each bit of its last byte.
 
-    ``levels[d]`` holds the sorted strings of ``d`` bytes of context and the next
-    byte, and their counts.
+    ``keys`` are sorted strings, ``counts`` how often training holds them.
+    ``below`` has the log weights of the subtrees one level deeper; each stands
+    at one of the strings that share the node.
     """
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.depth = len(levels) - 1
-        self.strings = levels[-1][0]
-        self.nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in levels]
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, below: np.ndarray | None):
+        shape = 8, len(keys)
+        self.totals, self.seen = np.zeros(shape), np.zeros(shape, bool)
+        # The chance of the string's own bit, the node's share in the mixture and that of all deeper ones.
+        self.chance, self.own, self.deeper = (np.full(shape, x, np.float32) for x in (0, 1, 0))
         for bit in range(8):
-            self._weigh(levels, bit)
-        self.scores = np.concatenate([np.zeros(0, np.float32), *[
-            self.log10(self.strings[k:k + _SOME]).astype(np.float32) for k in range(0, len(self.strings), _SOME)]])
-
-    def __getstate__(self):
-        """The hash table stays behind; each process builds its own."""
-        return {name: value for name, value in vars(self).items() if name != "_table"}
-
-    def _weigh(self, levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> None:
-        seen, deeper = [], None
-        for depth in range(self.depth, -1, -1):
-            keys, counts = levels[depth]
-            if not len(keys):
-                seen.append((keys, np.zeros(0), np.zeros(0), np.zeros(0, int)))
-                continue
             known = keys >> np.uint64(8 - bit)
             first = np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
-            known = known[first]
+            node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys))))
+            is_one = ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
             n = np.add.reduceat(counts, first).astype(float)
-            ones = np.add.reduceat(counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64), first)
-            own = _log_gamma(n - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
-            weight, up = np.ones(len(known)), np.zeros(0, int)
-            total = own
-            if deeper is not None and len(deeper[0]):
-                up = np.searchsorted(known, deeper[0] & np.uint64((1 << (8 * depth + bit)) - 1))
-                # Strings too rare to be known one level deeper cost here what they cost on average.
-                left = n - np.bincount(up, deeper[1], len(known))
-                below = np.bincount(up, deeper[2], len(known)) + own * left / n
-                total = np.logaddexp(own, below) - math.log(2)
-                weight = np.exp(own - math.log(2) - total)
-            seen.append((known, weight, (ones + 0.5) / (n + 1), up))
-            deeper = known, n, total
-        seen.reverse()
-        for depth in range(self.depth, -1, -1):
-            chance, at = seen[depth][2], np.arange(len(seen[depth][0]))
-            for shorter in range(depth - 1, -1, -1):
-                at = seen[shorter][3][at]
-                chance = seen[shorter][1][at] * seen[shorter][2][at] + (1 - seen[shorter][1][at]) * chance
-            self.nodes[depth].append((seen.pop()[0], chance.astype(np.float32)))
-
-    def log10(self, packed: np.ndarray) -> np.ndarray:
-        """The log10 probability of each packed string's last byte after the bytes before it."""
-        out = np.zeros(len(packed))
-        for bit in range(8):
-            chance = np.full(len(packed), 0.5)
-            open_ = np.arange(len(packed))
-            for depth in range(self.depth, -1, -1):
-                known, chances = self.nodes[depth][bit]
-                if not len(known) or not len(open_):
-                    continue
-                key = (packed[open_] & np.uint64((1 << (8 * depth + 8)) - 1)) >> np.uint64(8 - bit)
-                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                hit = known[at] == key
-                chance[open_[hit]] = chances[at[hit]]
-                open_ = open_[~hit]
-            one = ((packed >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            out += np.log10(np.where(one, chance, 1 - chance))
-        return out
-
-    @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
-        """The known strings' scores in a hash table with open addressing."""
-        size = max(4, (2 * len(self.strings)).bit_length())
-        keys, scores = np.full(1 << size, 2**64 - 1, np.uint64), np.zeros(1 << size, np.float32)
-        left, slots = np.arange(len(self.strings)), self._slots(self.strings, size)
-        while len(left):
-            free = keys[slots] == 2**64 - 1
-            _, first = np.unique(slots[free], return_index=True)
-            put = np.flatnonzero(free)[first]
-            keys[slots[put]], scores[slots[put]] = self.strings[left[put]], self.scores[left[put]]
-            stay = np.ones(len(left), bool)
-            stay[put] = False
-            left, slots = left[stay], (slots[stay] + 1) & ((1 << size) - 1)
-        return keys, scores, size
+            ones = np.add.reduceat(np.where(is_one, counts, 0), first).astype(float)
+            total = own = _log_gamma(n - ones + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(n + 1) - math.log(math.pi)
+            if below is not None:
+                under = np.add.reduceat(below[bit], first)
+                total = np.logaddexp(own, under) - math.log(2)
+                self.own[bit] = np.exp(own - math.log(2) - total)[node]
+                self.deeper[bit] = np.exp(under - math.log(2) - total)[node]
+            self.totals[bit, first] = total
+            self.seen[bit] = n[node] > 0
+            self.chance[bit] = (np.where(is_one, ones[node], (n - ones)[node]) + 0.5) / (n[node] + 1)
+
+    def mixed(self, shorter: np.ndarray) -> np.ndarray:
+        """What the contexts up to this length say of each string's bits, given what the ``shorter`` ones say.
+
+        The first row is the part of the chance that is settled, the second the
+        share left to deeper nodes, and the third the chance if there are none.
+        Only positive terms are added, so that no chance is ever rounded to 0.
+        """
+        settled, left, chance = shorter
+        return np.stack([np.where(self.seen, settled + left * self.own * self.chance, chance),
+                         np.where(self.seen, left * self.deeper, 0),
+                         np.where(self.seen, settled + left * self.chance, chance)])
+
+
+class _Tier:
+    """The strings that one task holds, and the nodes of their contexts of ``most`` to ``least`` bytes.
+
+    ``rows`` hold what each source asks for.  A tier without levels
+    (``least > most``) only adds up the blocks' counts.
+    """
+
+    def __init__(self, rows: pa.Table, most: int, least: int):
+        self.rows = rows.sort_by("source")
+        self.part = rows["part"][0].as_py()
+        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in self.rows["keys"]]
+        self.ends = np.cumsum([len(x) for x in keys])
+        adding = least > most
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32 if adding else np.int64) for x in self.rows["counts"]])
+        keys, self.place = np.unique(np.concatenate(keys), return_inverse=True)
+        below = None
+        if self.rows["below"][0].is_valid:
+            below = np.concatenate([np.frombuffer(x.as_buffer()).reshape(8, -1) for x in self.rows["below"]], axis=1)
+            below = self._add(self.place, below)
+        counts = np.bincount(self.place, counts).astype(np.int64)
+        self.levels = []
+        for length in range(most, least - 1, -1):
+            level = _Level(keys, counts, below)
+            keys, up = np.unique(keys & np.uint64((1 << (8 * length)) - 1), return_inverse=True)
+            counts, below = np.bincount(up, counts).astype(np.int64), self._add(up, level.totals)
+            del level.totals
+            self.levels.append((level, up))
+        self.keys, self.counts, self.below = keys * _GATHER if adding else keys, counts, below
 
     @staticmethod
-    def _slots(packed: np.ndarray, size: int) -> np.ndarray:
-        return ((packed * np.uint64(_SCATTER)) >> np.uint64(64 - size)).astype(np.int64)
-
-    def text_scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        packed = strings(data, offsets, self.depth)
-        keys, scores, size = self._table
-        slots = self._slots(packed, size)
-        found = keys[slots]
-        out = scores[slots].astype(float)
-        left = np.flatnonzero(found != packed)
-        slots, new = slots[left], []
-        while len(left):
-            empty = keys[slots] == 2**64 - 1
-            new.append(left[empty])
-            left, slots = left[~empty], (slots[~empty] + 1) & ((1 << size) - 1)
-            hit = keys[slots] == packed[left]
-            out[left[hit]] = scores[slots[hit]]
-            left, slots = left[~hit], slots[~hit]
-        new = np.concatenate([np.zeros(0, np.int64), *new])
-        distinct, place = np.unique(packed[new], return_inverse=True)
-        out[new] = self.log10(distinct)[place]
-        ends = offsets + np.arange(len(offsets))
-        return np.diff(np.concatenate([[0], np.cumsum(out)])[ends])
-
-
-def fit(docs: DataFrame, text: str = "text", depth: int = DEPTH, max_strings: int = MAX_STRINGS, parts: int = 16) -> TreeModel:
-    """A model of all texts of ``docs``, with A to Z taken as lower case.  Null texts count as empty."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
-
-        def merge():
-            new, n = ex.distinct(np.concatenate([np.zeros(0, np.uint64), *waiting]))
-            new, n = np.concatenate([keys, new]), np.concatenate([counts, n])
-            order = np.argsort(new, kind="stable")
-            return ex.totals_of(new[order], n[order])
-
-        for batch in batches:
-            for _, _, data, offsets in tx.pieces(*tx.flat(batch[text])):
-                waiting.append(strings(tx.LOWER[data], offsets, depth))
-                size += len(waiting[-1])
-                if size >= _CHUNK:
-                    keys, counts = merge()
-                    waiting, size = [], 0
-        keys, counts = merge()
-        for level in range(depth, -1, -1):
-            scattered = keys * np.uint64(_SCATTER)
-            order = np.argsort(scattered)
-            rows = [r | {"part": r["part"] * (depth + 1) + level}
-                    for r in ex.ask(0, scattered[order], counts[order], parts)]
-            yield from pa.Table.from_pylist(rows, ex.ASKED_ARROW).to_batches()
-            keys = keys & np.uint64((1 << (8 * level)) - 1)
-            order = np.argsort(keys, kind="stable")
-            keys, counts = ex.totals_of(keys[order], counts[order])
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"]])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"]]).astype(np.int64)
-        order = np.argsort(keys, kind="stable")
-        keys, counts = ex.totals_of(keys[order], counts[order])
-        # One row for each power of two of the counts, so that rare strings can be left behind.
-        power = np.log2(counts).astype(int)
+    def _add(place: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(place, x) for x in values])
+
+    def _dealt(self, least: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """The order in which the strings left go to the next tier's tasks, and the task of each."""
+        part = tx.mix((self.keys >> np.uint64(8)) & np.uint64((1 << (8 * least)) - 1)) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        return order, part[order]
+
+    def ask(self, least: int, parts: int) -> pa.Table:
+        """Rows that ask the next tier, whose shortest contexts have ``least`` bytes."""
+        order, part = self._dealt(least, parts)
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         return pa.Table.from_pylist([{
-            "level": rows["part"][0].as_py() % (depth + 1), "power": int(p), "n": int((power == p).sum()),
-            "keys": (keys[power == p] * _GATHER).tobytes(), "counts": counts[power == p].tobytes()}
-            for p in np.unique(power)], pa.schema([("level", pa.int32()), ("power", pa.int32()), ("n", pa.int64()),
-                                                   ("keys", pa.binary()), ("counts", pa.binary())]))
-
-    counted = tables.stored(docs.select(text).mapInArrow(count, ex.ASKED).groupBy("part").applyInArrow(
-        add_up, "level int, power int, n long, keys binary, counts binary"))
-    found = {(r.level, r.power): r.n for r in counted.groupBy("level", "power").agg(F.sum("n").alias("n")).collect()}
-    least = {}
-    for level in range(depth + 1):
-        total, least[level] = 0, 64
-        for power in sorted((p for d, p in found if d == level), reverse=True):
-            total += found[level, power]
-            if total > max_strings:
-                break
-            least[level] = power
-    levels = []
-    for level in range(depth + 1):
-        rows = counted.where((F.col("level") == level) & (F.col("power") >= least[level])).select("keys", "counts").toArrow()
-        keys = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x.as_buffer(), np.uint64) for x in rows["keys"]]])
-        counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(x.as_buffer(), np.int64) for x in rows["counts"]]])
-        order = np.argsort(keys)
-        levels.append((keys[order], counts[order]))
-    return TreeModel(levels)
+            "part": int(p), "source": self.part, "keys": self.keys[at].tobytes(), "counts": self.counts[at].tobytes(),
+            "below": None if self.below is None else self.below[:, at].tobytes()}
+            for p, at in zip(part[first], np.split(order, first[1:]), strict=True)], _ASKED)
+
+    def tell(self, told: pa.Table | None, least: int, parts: int, last: bool) -> pa.Table:
+        """Each source's answers in the order of its keys: mixtures, or from the ``last`` levels on log10 probabilities."""
+        if told is None:
+            values = np.repeat(np.array([0, 1, 0.5], np.float32), 8).reshape(3, 8, 1)
+        else:
+            values = np.concatenate([np.frombuffer(x.as_buffer(), np.float32).reshape(
+                (3, 8, -1) if self.levels else (1, -1)) for x in told.sort_by("source")["values"]], axis=-1)
+            order, _ = self._dealt(least, parts)
+            back = np.empty_like(order)
+            back[order] = np.arange(len(order))
+            values = values[..., back]
+        for level, up in reversed(self.levels):
+            values = level.mixed(values[..., up])
+        if last and self.levels:
+            values = np.log10(values[2]).sum(axis=0, dtype=float)[None]
+        values = values.astype(np.float32)[..., self.place]
+        return pa.Table.from_arrays([
+            self.rows["source"].combine_chunks(), pa.array([self.part] * len(self.rows), pa.int32()),
+            pa.array([x.tobytes() for x in np.split(values, self.ends[:-1], axis=-1)], pa.binary())], schema=_TOLD)
+
+
+def ask_strings(block: int, packed: np.ndarray, used: np.ndarray, parts: int) -> pa.Table:
+    """Rows that ask for the scores of packed strings; training holds each ``used`` times."""
+    keys = packed * _SCATTER
+    order = np.argsort(keys)
+    keys, counts = ex.totals_of(keys[order], used[order])
+    return pa.Table.from_pylist([{"part": r["part"], "source": block, "keys": r["keys"], "counts": r["counts"]}
+                                 for r in ex.ask(block, keys, counts, parts)], _ASKED)
+
+
+def string_scores(asked: DataFrame, parts: int, depth: int = DEPTH) -> DataFrame:
+    """The log10 probability of each asked string's last byte after the bytes before it.
+
+    ``asked`` has the rows of ``ask_strings`` from all blocks, and ``read_scores``
+    reads a block's rows of the result.
+    """
+    leasts = [least for least in (3, 1, 0) if least <= depth]
+    tiers = [(depth, depth + 1), *zip([depth, *[least - 1 for least in leasts]], leasts, strict=False)]
+
+    def tasks(tier: int) -> int:
+        # Nodes take more room than counts; short contexts are few however long the texts.
+        return min(8 * parts, 8 ** tiers[tier][1])
+
+    def asking(tier: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda rows: _Tier(rows, *tiers[tier]).ask(tiers[tier + 1][1], tasks(tier + 1))
+
+    def telling(tier: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        return lambda rows, told: _Tier(rows, *tiers[tier]).tell(told, tiers[tier + 1][1], tasks(tier + 1), tier == 1)
+
+    rows = [asked]
+    for tier in range(len(tiers) - 1):
+        rows.append(rows[-1].groupBy("part").applyInArrow(asking(tier), _ASKED_DDL))
+    last = len(tiers) - 1
+    told = rows[last].groupBy("part").applyInArrow(
+        lambda rows: _Tier(rows, *tiers[last]).tell(None, 0, 1, last == 1), _TOLD_DDL)
+    for tier in range(last - 1, -1, -1):
+        told = rows[tier].groupBy("part").cogroup(told.groupBy(F.col("part").cast("int"))).applyInArrow(
+            telling(tier), _TOLD_DDL)
+    return told.select(F.col("part").alias(ex.BLOCK), F.col("source").alias("part"), "values")
+
+
+def read_scores(packed: np.ndarray, told: pa.Table) -> np.ndarray:
+    """The score of each packed string of a block, from the block's rows of ``string_scores``."""
+    if not len(packed):
+        return np.zeros(0)
+    scores = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in told.sort_by("part")["values"]])
+    return scores[np.unique(packed * _SCATTER, return_inverse=True)[1]].astype(float)
+
+
+def _strings(column: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The packed strings of all texts in lower case, and each text's first."""
+    data, offsets = tx.flat(column)
+    found = [strings(tx.LOWER[part], bounds, depth) for _, _, part, bounds in tx.pieces(data, offsets)]
+    return np.concatenate([np.zeros(0, np.uint64), *found]), offsets + np.arange(len(offsets))
 
 
 def _words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,12 +246,13 @@ def _words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(firsts)
 
 
-def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The model's score of every text beside that of a word-frequency model.
+def score(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
+    """The context tree's log10 probability of every text beside that of a word-frequency model.
 
-    ``training`` names a boolean column: the words of its true rows are counted.
-    Each text is its lower-case words and one end.  A token seen ``c`` times among
-    ``train_tokens`` has the chance ``(c + 1) / (train_tokens + distinct + 1)``.
+    ``training`` names a boolean column: both models learn from its true rows.
+    A to Z count as lower case.  For the second model each text is its words and one
+    end.  A token seen ``c`` times among ``train_tokens`` has the chance
+    ``(c + 1) / (train_tokens + distinct + 1)``.
     A null text counts as empty.  ``n_known`` counts the tokens seen in training.
     """
     rows, n = ex.blocks(docs.select(F.col(doc_id).alias("doc_id"), F.col(training).alias("training"), F.col(text).alias(
@@ -269,13 +266,17 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
         order = np.argsort(hashes, kind="stable")
         return ex.totals_of(hashes[order], used[order])
 
-    told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED))
+    def strings_of(t: pa.Table) -> pa.Table:
+        packed, firsts = _strings(t["text"], depth)
+        used = np.repeat(t["training"].to_numpy().astype(np.int64), np.diff(firsts))
+        return ask_strings(t[ex.BLOCK][0].as_py(), packed, used, parts)
 
+    told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED))
+    scores = string_scores(by_block.applyInArrow(strings_of, _ASKED_DDL), parts, depth)
     ends = docs.where(training).count()
     whole = told.agg(F.struct(
         (F.coalesce(F.sum("known"), F.lit(0)) + int(ends > 0)).alias("distinct"),
         (F.coalesce(F.sum("total"), F.lit(0)) + ends).alias("tokens"))).scalar()
-    sent = docs.sparkSession.sparkContext.broadcast(model)
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("score", pa.float64())])
 
     def rate(t: pa.Table, answers: pa.Table) -> pa.Table:
@@ -283,15 +284,17 @@ def score(docs: DataFrame, model: TreeModel, training: str, doc_id: str = "doc_i
             return schema.empty_table()
         hashes, firsts = _words(t["text"])
         _, place = np.unique(hashes, return_inverse=True)
-        seen = ex.read_answer(answers)[0].astype(np.int64)[place] if len(hashes) else np.zeros(0, np.int64)
+        totals, _ = ex.read_answer(answers.filter(pc.is_valid(answers["totals"])))
+        seen = totals.astype(np.int64)[place] if len(hashes) else np.zeros(0, np.int64)
         known = np.diff(np.concatenate([[0], np.cumsum(seen > 0)])[firsts]) + (ends > 0)
         chance = np.diff(np.concatenate([[0], np.cumsum(np.log10(seen + 1))])[firsts]) + math.log10(ends + 1)
         n_tokens = np.diff(firsts) + 1
-        scores = [sent.value.text_scores(tx.LOWER[data], offsets) for _, _, data, offsets in tx.pieces(*tx.flat(t["text"]))]
+        packed, firsts = _strings(t["text"], depth)
+        found = read_scores(packed, answers.filter(pc.is_valid(answers["values"])))
         return tx.table(schema, doc_id=t["doc_id"], n_tokens=n_tokens, n_known=known, counts=chance,
-                        score=np.concatenate(scores))
+                        score=np.diff(np.concatenate([[0], np.cumsum(found)])[firsts]))
 
-    rated = by_block.cogroup(told.groupBy(ex.BLOCK)).applyInArrow(
+    rated = by_block.cogroup(told.unionByName(scores, allowMissingColumns=True).groupBy(ex.BLOCK)).applyInArrow(
         rate, "doc_id long, n_tokens long, n_known long, counts double, score double")
     return rated.withColumn("_whole", whole).select(
         "doc_id", "n_tokens", "n_known", F.col("_whole.tokens").alias("train_tokens"), (F.col("counts") - F.col(
@@ -306,5 +309,5 @@ def held_out() -> F.Column:
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by models of six sevenths of them."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text", (~held_out()).alias("training"))
-    return score(docs, fit(docs.where("training")), "training").select(
+    return score(docs, "training").select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
