@@ -1,10 +1,11 @@
-"""Finding licence notices in texts with a positional index of rare words.
-
-The index holds, for each notice, its rarest words among all notices with their
-places.  A text is looked up by those words only.  Where several of them stand
-at the distances that a notice gives them, the notice may begin there; then its
-key phrase must stand word for word in its place, and the share of the notice
-that matches, weighted by rarity, is the finding's score.
+"""Finding licence notices in texts with a positional index of their words.
+
+The index holds every word of every notice with its places.  Where two or more
+of a text's words stand at the distances that a notice gives them, the notice may
+begin there.  If its key phrase then stands word for word in its place, the text
+has the notice's label, and the share of the notice that matches, weighted by
+rarity, is the finding's score.  A key phrase has at least two words, so none is
+missed.
 """
 
 from __future__ import annotations
@@ -46,7 +47,6 @@ NOTICES = (
 # Phrases that give their label wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-RARE_WORDS, LEAST_SHARE = 4, 0.5
 _WORD = np.zeros(256, bool)
 _WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
@@ -57,7 +57,7 @@ def _hashes(words: str) -> np.ndarray:
 
 
 class Index:
-    """The notices' rare words with their places, and every notice's words and weights."""
+    """The places of all words of the notices, and every notice's words and weights."""
 
     def __init__(self, notices: tuple[tuple[str, str, str], ...]):
         bodies = [_hashes(body) for _, _, body in notices]
@@ -66,10 +66,9 @@ class Index:
         self.words = bodies
         self.weights = [np.array([math.log(1 + len(notices) / held[h]) for h in body.tolist()]) for body in bodies]
         self.phrases, postings = [], []
-        for n, ((_, phrase, body), weights) in enumerate(zip(notices, self.weights, strict=True)):
+        for n, (_, phrase, body) in enumerate(notices):
             self.phrases.append((len(body[:f" {body} ".index(f" {phrase} ")].split()), _hashes(phrase)))
-            rare = np.argsort(-weights, kind="stable")[:RARE_WORDS]
-            postings += [(int(bodies[n][at]), n, int(at)) for at in rare]
+            postings += [(word, n, at) for at, word in enumerate(bodies[n].tolist())]
         postings.sort()
         self.keys, self.notice, self.place = (np.array(x, t) for x, t in zip(
             zip(*postings, strict=True), (np.uint64, np.int64, np.int64), strict=True))
@@ -83,18 +82,20 @@ class Index:
         # Notices may begin before a text does; the offset keeps their numbers positive.
         begin = np.repeat(hits, counts) - self.place[posting] + (1 << 20)
         starts, votes = np.unique(begin * len(self.words) + self.notice[posting], return_counts=True)
-        for start in starts[votes >= 2].tolist():
-            begin, notice = start // len(self.words) - (1 << 20), start % len(self.words)
-            at, phrase = self.phrases[notice]
-            text = int(np.searchsorted(firsts, begin + at, "right")) - 1
-            if begin + at < 0 or text >= len(firsts) - 1 or begin + at + len(phrase) > firsts[text + 1]:
-                continue
-            if (words[begin + at:begin + at + len(phrase)] != phrase).any():
-                continue
-            a, b = max(begin, int(firsts[text])), min(begin + len(self.words[notice]), int(firsts[text + 1]))
-            same = words[a:b] == self.words[notice][a - begin:b - begin]
+        begins, notices = np.divmod(starts[votes >= 2], len(self.words))
+        for notice, (at, phrase) in enumerate(self.phrases):
+            places = begins[notices == notice] - (1 << 20) + at
+            places = places[(places >= 0) & (places + len(phrase) <= len(words))]
+            for k, word in enumerate(phrase):
+                places = places[words[places + k] == word]
+            texts = np.searchsorted(firsts, places, "right") - 1
             weights = self.weights[notice]
-            yield text, notice, float(weights[a - begin:b - begin][same].sum() / weights.sum())
+            for begin, text in zip((places - at).tolist(), texts.tolist(), strict=True):
+                if begin + at + len(phrase) > firsts[text + 1]:
+                    continue
+                a, b = max(begin, int(firsts[text])), min(begin + len(weights), int(firsts[text + 1]))
+                same = words[a:b] == self.words[notice][a - begin:b - begin]
+                yield text, notice, float(weights[a - begin:b - begin][same].sum() / weights.sum())
 
 
 @cache
@@ -146,9 +147,8 @@ def _scan(data: np.ndarray, offsets: np.ndarray, notices: tuple) -> Iterator[tup
                 scores[text] = 1.0
     index = _index(notices)
     for text, notice, score in index.find(words, firsts):
-        if score >= LEAST_SHARE:
-            labels.setdefault(text, set()).add(index.labels[notice])
-            scores[text] = max(score, scores.get(text, 0.0))
+        labels.setdefault(text, set()).add(index.labels[notice])
+        scores[text] = max(score, scores.get(text, 0.0))
     for text, n in enumerate(np.diff(firsts).tolist()):
         own, fixed = places.get(text), base.get(text, set())
         yield (n, len(own or ()), min(own) if own else None, max(own) if own else None, ",".join(sorted(fixed)),

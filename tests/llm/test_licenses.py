@@ -38,3 +38,11 @@ def test_notices_are_found_at_their_distances(spark):
     for i, label, text in rows:
         assert label in found[i].labels.split(","), (text, found[i])
         assert label or not found[i].labels
+
+
+def test_a_key_phrase_is_enough(spark):
+    rows = [(i, label, f"{phrase.title()}\n\nOther words.") for i, (label, phrase, _) in enumerate(NOTICES)]
+    rows += [(100, "mpl-2.0", "Licensed under the Mozilla Public License, version 2.0"), (101, "mit", "MIT License")]
+    found = {r.doc_id: r for r in scan(spark.createDataFrame(rows, "doc_id long, label string, text string")).collect()}
+    for i, label, text in rows:
+        assert label in found[i].labels.split(",") and found[i].score > 0, (text, found[i])
