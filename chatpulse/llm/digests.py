@@ -3,8 +3,9 @@
 Every 64-byte window has an entropy.  How often each entropy level occurs in
 the collection ranks the windows: the rarer the level, the more a window says
 about its text.  Windows that stay the rarest of their surroundings for long
-enough become features.  They go into a chain of Bloom filters, which is the
-text's fingerprint.  Two fingerprints are as alike as their filters overlap
+enough become features.  A text with few of them, as every short one, has all its
+8-byte windows as features too.  They go into a chain of Bloom filters, which is
+the text's fingerprint.  Two fingerprints are as alike as their filters overlap
 beyond what chance explains.
 """
 
@@ -24,6 +25,7 @@ from chatpulse.llm import text as tx
 WINDOW = 64
 LEVELS = 1001
 LEAST_WINS = 16
+LEAST_FEATURES, SHORT_WINDOW = 4, 8
 FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
 
 _N = np.arange(WINDOW + 2)
@@ -74,8 +76,8 @@ def learn_rarity(docs: DataFrame, text: str = "text") -> np.ndarray:
 def fingerprints(column: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
     """For each text its Bloom filters, one row of bits each.
 
-    A text too short for a feature is its own only feature; an empty or null
-    text has no filters.
+    A text shorter than ``SHORT_WINDOW`` is its own only feature; an empty or
+    null text has no filters.
     """
     out: list[np.ndarray] = []
     for _, _, data, offsets in tx.pieces(*tx.flat(column)):
@@ -94,6 +96,11 @@ def fingerprints(column: pa.Array, rarity: np.ndarray) -> list[np.ndarray]:
             places = places[wins >= LEAST_WINS]
         texts = np.searchsorted(offsets, places, "right") - 1
         features = rolling.ranges(places, places + WINDOW)
+        few = np.repeat(np.bincount(texts, minlength=n) < LEAST_FEATURES, np.diff(offsets))
+        inside = _same_text(offsets, SHORT_WINDOW, max(0, len(data) - SHORT_WINDOW + 1))
+        starts = np.flatnonzero(few[:len(inside)] & inside)
+        texts = np.concatenate([texts, np.searchsorted(offsets, starts, "right") - 1])
+        features = np.concatenate([features, rolling.ranges(starts, starts + SHORT_WINDOW)])
         bare = np.setdiff1d(np.flatnonzero(np.diff(offsets) > 0), texts)
         texts = np.concatenate([texts, bare])
         features = np.concatenate([features, rolling.ranges(offsets[bare], offsets[bare + 1])])

@@ -33,6 +33,17 @@ def test_edited_texts_stay_near(spark):
     assert (read(write(own[0])) == own[0]).all()
 
 
+def test_short_edited_texts_stay_near(spark):
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents").where("n_chars > 1500")
+    rarity = learn_rarity(docs)
+    whole = [r.text for r in docs.select("text").distinct().limit(161).collect()]
+    texts = [t[300:340 + i] for i, t in enumerate(whole)]
+    edited = [t[:len(t) - len(t) // 3] + other[700:700 + len(t) // 3] for t, other in zip(texts, whole[1:], strict=False)]
+    own, near = fingerprints(pa.array(texts), rarity), fingerprints(pa.array(edited), rarity)
+    assert min(likeness(a, b) for a, b in zip(own, near, strict=False)) > 0.4
+    assert np.median([likeness(a, b) for a, b in zip(own, near[1:], strict=False)]) < 0.1
+
+
 def test_odd_rows_and_empty_table(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "ab", "x"), (4, "ab" * 5000, "x")],
                                "doc_id long, text string, fingerprint string")
