@@ -13,6 +13,9 @@ applies it to a stored table:
 * ``tree_model``   byte-level language model
 * ``chat_format``  chat rendering that reads back exactly
 * ``warc``         seekable archives of web pages
+* ``sentence_pieces``  token ids from a SentencePiece model, and texts from ids
+* ``fill_middle``  fill-in-the-middle texts that can be put back
+* ``importance``   drawing the documents most like a set of target texts
 
 ``text`` and ``exchange`` hold what several of them share.
 """

@@ -71,6 +71,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose values of ``column``, texts or lists, have about ``limit`` bytes or items each.
+
+    A longer value forms a part of its own.
+    """
+    length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+    first = total = 0
+    for i, size in enumerate(pc.fill_null(length(batch[column]), 0).to_pylist()):
+        if total and total + size > limit:
+            yield batch.slice(first, i - first)
+            first, total = i, 0
+        total += size
+    if first < len(batch):
+        yield batch.slice(first)
+
+
 @lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
