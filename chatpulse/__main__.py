@@ -4,6 +4,9 @@ Plain reports are written as Parquet to ``out_dir`` (which must not exist);
 jobs that publish their own layout (topic folders, the partitioned history
 report, the quarantine table) write it under ``out_dir``.  ``--list`` prints
 the available names.
+
+``python -m chatpulse ingest``, ``analytics`` and ``promotion`` run the live
+jobs; see :mod:`chatpulse.streaming.commands`.
 """
 
 from __future__ import annotations
@@ -13,9 +16,13 @@ import sys
 
 from chatpulse.plans.catalog import BATCH_QUERIES, WRITING_JOBS
 from chatpulse.session import build_session
+from chatpulse.streaming import commands
 
 
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in commands.JOBS:
+        return commands.main(argv)
     parser = argparse.ArgumentParser(prog="python -m chatpulse", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -107,3 +107,15 @@ def chosen(snapshots: DataFrame, snapshot_id: int | None) -> DataFrame:
     """The snapshot to follow: ``snapshot_id``, or the first one when it is None."""
     key = F.lit(snapshot_id) if snapshot_id is not None else first_snapshot_id(snapshots)
     return snapshots.where(F.col("snapshot_id") == key)
+
+
+def followed_channels(snapshots: DataFrame, snapshot_id: int | None = None) -> dict[str, int]:
+    """The channels to follow, with ``#``, and the connection shard of each; at most 11.
+
+    Taken from the given snapshot, or from the first one that names a channel to follow.
+    """
+    if snapshot_id is not None:
+        snapshots = snapshots.where(F.col("snapshot_id") == snapshot_id)
+    channels = F.sort_array(F.collect_list(F.struct("pos", "topic"))).alias("channels")
+    first = subscriptions(slots(parsed(snapshots))).groupBy("snapshot_id").agg(channels).orderBy("snapshot_id").first()
+    return {f"#{c.topic}": c.pos // SHARD_SIZE for c in first.channels} if first else {}

@@ -80,6 +80,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/chatpulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists, in the file system that its address names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a stored table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

@@ -40,14 +40,38 @@ def read_topics(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*schema.fieldNames())
 
 
-def kafka_reader(spark: SparkSession, bootstrap_servers: str, topics: list[str],
-                 streaming: bool = True, starting_offsets: str = "earliest"):
-    """A Kafka source over ``topics``; rows have the broker record shape."""
-    src = spark.readStream if streaming else spark.read
-    return (src.format("kafka")
+# Header of a Kafka record that holds its event time, in microseconds since the epoch.
+TIME_HEADER = "event_time_us"
+
+
+def to_kafka(records: DataFrame, time: str = "timestamp") -> DataFrame:
+    """Rows for Kafka's sink: each record goes to its ``topic`` and keeps its event time in a header.
+
+    The sink itself stamps records with the time of sending.
+    """
+    at = F.unix_micros(time).cast("string").cast("binary")
+    return records.select("topic", F.col("key").cast("binary"), F.col("value").cast("binary"),
+                          F.array(F.struct(F.lit(TIME_HEADER).alias("key"), at.alias("value"))).alias("headers"))
+
+
+def from_kafka(raw: DataFrame, time: str = "timestamp") -> DataFrame:
+    """``topic, key, value`` as text and the event time, from rows of Kafka's source.
+
+    A record of another producer, without the header, counts at the time it was sent.
+    """
+    header = F.try_element_at(F.filter("headers", lambda h: h["key"] == TIME_HEADER), F.lit(1))
+    at = F.timestamp_micros(header["value"].cast("string").cast("long"))
+    return raw.select("topic", F.col("key").cast("string"), F.col("value").cast("string"),
+                      F.coalesce(at, F.col("timestamp")).alias(time))
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: list[str]) -> DataFrame:
+    """Kafka's source over ``topics`` from their first record on, with headers."""
+    return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", ",".join(topics))
-            .option("startingOffsets", starting_offsets))
+            .option("startingOffsets", "earliest")
+            .option("includeHeaders", "true").load())
 
 
 def kafka_writer(records: DataFrame, bootstrap_servers: str):
