@@ -161,6 +161,26 @@ def listed_names(doc) -> list[tuple[str | None, bool, str]]:
     return [_slot(name) for name in names if name is not None]
 
 
+def listed_streams(doc) -> list[tuple[str, str | None, int | None]]:
+    """``(name, game, viewers)`` of each element of the top-level ``streams`` array with a string as its name.
+
+    The game is NULL unless it is a string, and the viewers unless they are a whole number.
+    """
+    streams = _member(doc, "streams")
+    out = []
+    for stream in streams if isinstance(streams, list) and not isinstance(streams, _Object) else []:
+        name, game, viewers = _member(_member(stream, "channel"), "name"), _member(stream, "game"), _member(
+            stream, "viewers")
+        if _is_string(name):
+            whole = isinstance(viewers, _Number) and re.fullmatch(r"-?[0-9]{1,18}", viewers)
+            out.append((_clean(name), _clean(game) if _is_string(game) else None, int(viewers) if whole else None))
+    return out
+
+
+def _is_string(value) -> bool:
+    return isinstance(value, str) and not isinstance(value, _Text)
+
+
 def _member(node, key: str):
     found = [v for k, v in node if k == key] if isinstance(node, _Object) else []
     return found[-1] if found else None
@@ -170,7 +190,7 @@ def _slot(value) -> tuple[str | None, bool, str]:
     text = json_text(value)
     if value is None:
         return None, False, text
-    if isinstance(value, str) and not isinstance(value, _Text):
+    if _is_string(value):
         return _clean(value), True, text
     return text, False, text
 
@@ -197,3 +217,15 @@ def directory_slots(bodies: pd.Series, find=name_slots) -> pd.DataFrame:
         statuses.append(OK)
         slots.append([{"name": n, "is_string": s, "json": _clean(j)} for n, s, j in find(doc)])
     return pd.DataFrame({"status": statuses, "slots": slots})
+
+
+def stream_lists(bodies: pd.Series) -> pd.Series:
+    """The listed streams of each body; none for a missing or malformed one."""
+    found = []
+    for body in bodies:
+        try:
+            streams = [] if body is None else listed_streams(parse_document(body))
+        except ValueError:
+            streams = []
+        found.append([{"name": n, "game": g, "viewers": v} for n, g, v in streams])
+    return pd.Series(found)

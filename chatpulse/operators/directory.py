@@ -32,6 +32,11 @@ SLOT = T.StructType([
     T.StructField("is_string", T.BooleanType()),
     T.StructField("json", T.StringType()),
 ])
+STREAM = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("game", T.StringType()),
+    T.StructField("viewers", T.LongType()),
+])
 PARSED = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("slots", T.ArrayType(SLOT)),
@@ -46,10 +51,15 @@ def _list_batch(bodies):
     return directory_slots(bodies, js.listed_names)
 
 
+def _stream_batch(bodies):
+    return js.stream_lists(bodies)
+
+
 # Marked non-deterministic so the optimizer never copies the call into both a
 # filter and a projection: each body is parsed exactly once.
 _parse_directory = F.pandas_udf(_parse_batch, PARSED).asNondeterministic()
 _list_directory = F.pandas_udf(_list_batch, PARSED).asNondeterministic()
+_list_streams = F.pandas_udf(_stream_batch, T.ArrayType(STREAM)).asNondeterministic()
 
 
 def parsed(snapshots: DataFrame, known_shape: bool = False) -> DataFrame:
@@ -109,6 +119,14 @@ def chosen(snapshots: DataFrame, snapshot_id: int | None) -> DataFrame:
     return snapshots.where(F.col("snapshot_id") == key)
 
 
+def listed_streams(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_id, fetched_at, channel, game, viewers``: each listed channel once, as first listed."""
+    rows = snapshots.select("snapshot_id", "fetched_at", F.posexplode(_list_streams("body")).alias("pos", "stream"))
+    first = F.min(F.struct("pos", "stream"))["stream"]
+    return (rows.groupBy("snapshot_id", "fetched_at", F.concat(F.lit("#"), F.col("stream.name")).alias("channel"))
+            .agg(first["game"].alias("game"), first["viewers"].alias("viewers")))
+
+
 def followed_channels(snapshots: DataFrame, snapshot_id: int | None = None) -> dict[str, int]:
     """The channels to follow, with ``#``, and the connection shard of each; at most 11.
 

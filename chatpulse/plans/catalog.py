@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.plans import broker, directory, history, ingest, leaders, messages, records, subscribed, trends, windows
+from chatpulse.plans import (audience, broker, directory, history, ingest, leaders, messages, promotions, records,
+                             subscribed, trends, vocabulary, windows)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +33,9 @@ BATCH_QUERIES: dict[str, Query] = {
         directory.directory_rank_history,
         subscribed.subscribed_messages, subscribed.subscribed_top_channel, subscribed.asof_subscribed_hits,
         trends.term_trends, trends.channel_bursts, trends.repeated_texts, trends.top_senders,
+        audience.related_channels, audience.chatter_visits, audience.chatter_retention, audience.channel_engagement,
+        promotions.promotion_effect, promotions.sampling_accuracy,
+        vocabulary.channel_signature_terms, vocabulary.lexicon_candidates,
     ]
 }
 
