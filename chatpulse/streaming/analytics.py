@@ -50,8 +50,8 @@ def run_analytics(spark: SparkSession, source, terms: Sequence[str], topics: Seq
             topics_mod.kafka_writer(jobs.records_of(batch), kafka_servers).save()
 
     # Both queries run side by side, so that records are set aside on a live trigger too.
-    aside = jobs.start_rejects(spark, source, f"{out_dir}/rejects", f"{checkpoint}-rejects", trigger,
-                               max_files_per_trigger) if quarantine else None
+    aside = jobs.start_rejects(spark, source, f"{out_dir}/rejects", f"{checkpoint}-rejects", delay=delay,
+                               trigger=trigger, max_files_per_trigger=max_files_per_trigger) if quarantine else None
     run = jobs.run_windowed(spark, source, terms, out_dir, checkpoint,
                             {"records": (jobs.records_of, ["topic"])}, topics=topics, delay=delay,
                             trigger=trigger, on_batch=on_batch, max_files_per_trigger=max_files_per_trigger)
