@@ -83,16 +83,35 @@ def totals_of(keys: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray,
     return keys[first], np.diff(np.append(first, len(keys))) if counts is None else np.add.reduceat(counts, first)
 
 
-def answer(asked: DataFrame) -> DataFrame:
+def planes(values: np.ndarray, skip: int = 0) -> bytes:
+    """The values' bytes without the ``skip`` lowest: all of one place, then all of the next.
+
+    High bytes are often equal, and compress well when they stand together.
+    """
+    return values.view(np.uint8).reshape(-1, values.itemsize).T[skip:].tobytes()
+
+
+def from_planes(raw: pa.Buffer, dtype: type, skip: int = 0) -> np.ndarray:
+    """The values that ``planes`` wrote, with zeros for the bytes left out."""
+    size = np.dtype(dtype).itemsize
+    found = np.frombuffer(raw, np.uint8).reshape(size - skip, -1)
+    out = np.zeros((found.shape[1], size), np.uint8)
+    out[:, skip:] = found.T
+    return out.view(dtype).ravel()
+
+
+def answer(asked: DataFrame, exact: bool = False) -> DataFrame:
     """For each asked key its total over all blocks, and whether the block is the first to hold it.
 
     ``known`` counts the keys with a total that the row is the first to hold, and
-    ``total`` sums them up, so both can be added over all rows.
+    ``total`` sums them up, so both can be added over all rows.  Without ``exact``,
+    totals of 2**32 and more are told as 2**32 - 1, which is enough to tell rare
+    keys from common ones.
     """
-    return asked.groupBy("part").applyInArrow(_sum_up, TOLD)
+    return asked.groupBy("part").applyInArrow(lambda rows: _sum_up(rows, exact), TOLD)
 
 
-def _sum_up(rows: pa.Table) -> pa.Table:
+def _sum_up(rows: pa.Table, exact: bool) -> pa.Table:
     rows = rows.sort_by(BLOCK)
     counts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"]]
     ends = np.cumsum([len(c) for c in counts])
@@ -103,24 +122,25 @@ def _sum_up(rows: pa.Table) -> pa.Table:
     keys = keys[order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
     sums = np.add.reduceat(counts[order], np.flatnonzero(new))
-    totals, first = np.empty(len(keys), np.uint32), np.empty(len(keys), bool)
-    totals[order] = np.minimum(sums, 2**32 - 1)[np.cumsum(new) - 1]
+    totals, first = np.empty(len(keys), np.uint64 if exact else np.uint32), np.empty(len(keys), bool)
+    totals[order] = (sums if exact else np.minimum(sums, 2**32 - 1))[np.cumsum(new) - 1]
     first[order] = new
     totals, first = np.split(totals, ends[:-1]), np.split(first, ends[:-1])
     return pa.Table.from_arrays([
         rows[BLOCK].combine_chunks(), rows["part"].combine_chunks(),
-        pa.array([x.tobytes() for x in totals], pa.binary()),
+        pa.array([planes(x) if exact else x.tobytes() for x in totals], pa.binary()),
         pa.array([np.packbits(x).tobytes() for x in first], pa.binary()),
         pa.array([int(np.count_nonzero(t[f])) for t, f in zip(totals, first, strict=True)], pa.int64()),
         pa.array([int(t[f].sum(dtype=np.int64)) for t, f in zip(totals, first, strict=True)], pa.int64())], schema=TOLD_ARROW)
 
 
-def read_answer(told: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def read_answer(told: pa.Table, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A block's totals and first marks, in the order of its sorted distinct keys."""
     if not len(told):
         return np.zeros(0, np.uint32), np.zeros(0, bool)
     told = told.sort_by("part")
-    totals = [np.frombuffer(x.as_buffer(), np.uint32) for x in told["totals"]]
+    totals = [from_planes(x.as_buffer(), np.uint64) if exact else np.frombuffer(x.as_buffer(), np.uint32)
+              for x in told["totals"]]
     first = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(t)).astype(bool)
              for x, t in zip(told["first"], totals, strict=True)]
     return np.concatenate(totals), np.concatenate(first)

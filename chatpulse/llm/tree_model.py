@@ -32,8 +32,10 @@ from chatpulse.llm import text as tx
 
 DEPTH = 5
 END = 255  # stands in no UTF-8 text: ends a text, and fills the context before it
+# Strings have at most six bytes.  Spread over all 48-bit numbers they stand in a key's six high bytes.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_GATHER = np.uint64(pow(int(_SCATTER), -1, 2**64))
+_GATHER = np.uint64(pow(int(_SCATTER), -1, 2**48))
+_LOW = np.uint64(16)
 _ASKED = pa.schema([("part", pa.int32()), ("source", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
                     ("below", pa.binary())])
 _TOLD = pa.schema([("part", pa.int64()), ("source", pa.int32()), ("values", pa.binary())])
@@ -120,10 +122,11 @@ class _Tier:
     def __init__(self, rows: pa.Table, most: int, least: int):
         self.rows = rows.sort_by("source")
         self.part = rows["part"][0].as_py()
-        keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in self.rows["keys"]]
-        self.ends = np.cumsum([len(x) for x in keys])
         adding = least > most
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32 if adding else np.int64) for x in self.rows["counts"]])
+        keys = [ex.from_planes(x.as_buffer(), np.uint64, 2 * adding) for x in self.rows["keys"]]
+        self.ends = np.cumsum([len(x) for x in keys])
+        counts = np.concatenate([ex.from_planes(x.as_buffer(), np.uint32 if adding else np.int64)
+                                 for x in self.rows["counts"]])
         keys, self.place = np.unique(np.concatenate(keys), return_inverse=True)
         below = None
         if self.rows["below"][0].is_valid:
@@ -137,7 +140,9 @@ class _Tier:
             counts, below = np.bincount(up, counts).astype(np.int64), self._add(up, level.totals)
             del level.totals
             self.levels.append((level, up))
-        self.keys, self.counts, self.below = keys * _GATHER if adding else keys, counts, below
+        if adding:
+            keys = (keys >> _LOW) * _GATHER & np.uint64(2**48 - 1)
+        self.keys, self.counts, self.below = keys, counts, below
 
     @staticmethod
     def _add(place: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -154,7 +159,7 @@ class _Tier:
         order, part = self._dealt(least, parts)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         return pa.Table.from_pylist([{
-            "part": int(p), "source": self.part, "keys": self.keys[at].tobytes(), "counts": self.counts[at].tobytes(),
+            "part": int(p), "source": self.part, "keys": ex.planes(self.keys[at]), "counts": ex.planes(self.counts[at]),
             "below": None if self.below is None else self.below[:, at].tobytes()}
             for p, at in zip(part[first], np.split(order, first[1:]), strict=True)], _ASKED)
 
@@ -181,11 +186,17 @@ class _Tier:
 
 def ask_strings(block: int, packed: np.ndarray, used: np.ndarray, parts: int) -> pa.Table:
     """Rows that ask for the scores of packed strings; training holds each ``used`` times."""
-    keys = packed * _SCATTER
-    order = np.argsort(keys)
-    keys, counts = ex.totals_of(keys[order], used[order])
-    return pa.Table.from_pylist([{"part": r["part"], "source": block, "keys": r["keys"], "counts": r["counts"]}
-                                 for r in ex.ask(block, keys, counts, parts)], _ASKED)
+    keys = packed * _SCATTER << _LOW
+    if used.max(initial=0) < 1 << 16:  # fits below the string, and plain sorting is much faster
+        marked = np.sort(keys | used.astype(np.uint64))
+        keys, used = marked >> _LOW << _LOW, (marked & np.uint64(0xFFFF)).astype(np.int64)
+    else:
+        order = np.argsort(keys)
+        keys, used = keys[order], used[order]
+    keys, counts = ex.totals_of(keys, used)
+    return pa.Table.from_pylist([{
+        "part": r["part"], "source": block, "keys": ex.planes(np.frombuffer(r["keys"], np.uint64), 2),
+        "counts": ex.planes(np.frombuffer(r["counts"], np.uint32))} for r in ex.ask(block, keys, counts, parts)], _ASKED)
 
 
 def string_scores(asked: DataFrame, parts: int, depth: int = DEPTH) -> DataFrame:
@@ -198,8 +209,9 @@ def string_scores(asked: DataFrame, parts: int, depth: int = DEPTH) -> DataFrame
     tiers = [(depth, depth + 1), *zip([depth, *[least - 1 for least in leasts]], leasts, strict=False)]
 
     def tasks(tier: int) -> int:
-        # Nodes take more room than counts; short contexts are few however long the texts.
-        return min(8 * parts, 8 ** tiers[tier][1])
+        # Nodes take more room than counts.  Short contexts are few however long the texts,
+        # and a context of three bytes goes before at most 2**24 strings.
+        return min(8 * parts, 32 ** tiers[tier][1])
 
     def asking(tier: int) -> Callable[[pa.Table], pa.Table]:
         return lambda rows: _Tier(rows, *tiers[tier]).ask(tiers[tier + 1][1], tasks(tier + 1))
@@ -224,7 +236,7 @@ def read_scores(packed: np.ndarray, told: pa.Table) -> np.ndarray:
     if not len(packed):
         return np.zeros(0)
     scores = np.concatenate([np.frombuffer(x.as_buffer(), np.float32) for x in told.sort_by("part")["values"]])
-    return scores[np.unique(packed * _SCATTER, return_inverse=True)[1]].astype(float)
+    return scores[np.unique(packed * _SCATTER << _LOW, return_inverse=True)[1]].astype(float)
 
 
 def _strings(column: pa.ChunkedArray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -254,6 +266,9 @@ def score(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "t
     end.  A token seen ``c`` times among ``train_tokens`` has the chance
     ``(c + 1) / (train_tokens + distinct + 1)``.
     A null text counts as empty.  ``n_known`` counts the tokens seen in training.
+    ``bits_per_byte`` is the tree's code length of the text and its end, shared
+    out over the text's bytes and the end.  Repeated rows are scored alike, and
+    each counts in training.  Other columns of ``docs`` are not read.
     """
     rows, n = ex.blocks(docs.select(F.col(doc_id).alias("doc_id"), F.col(training).alias("training"), F.col(text).alias(
         "text")), "text")
@@ -271,34 +286,36 @@ def score(docs: DataFrame, training: str, doc_id: str = "doc_id", text: str = "t
         used = np.repeat(t["training"].to_numpy().astype(np.int64), np.diff(firsts))
         return ask_strings(t[ex.BLOCK][0].as_py(), packed, used, parts)
 
-    told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED))
+    told = ex.answer(by_block.applyInArrow(ex.asking(words_of, parts), ex.ASKED), exact=True)
     scores = string_scores(by_block.applyInArrow(strings_of, _ASKED_DDL), parts, depth)
     ends = docs.where(training).count()
     whole = told.agg(F.struct(
         (F.coalesce(F.sum("known"), F.lit(0)) + int(ends > 0)).alias("distinct"),
         (F.coalesce(F.sum("total"), F.lit(0)) + ends).alias("tokens"))).scalar()
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()), ("score", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("counts", pa.float64()),
+                        ("score", pa.float64()), ("n_bytes", pa.int64())])
 
     def rate(t: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(t):
             return schema.empty_table()
         hashes, firsts = _words(t["text"])
         _, place = np.unique(hashes, return_inverse=True)
-        totals, _ = ex.read_answer(answers.filter(pc.is_valid(answers["totals"])))
+        totals, _ = ex.read_answer(answers.filter(pc.is_valid(answers["totals"])), exact=True)
         seen = totals.astype(np.int64)[place] if len(hashes) else np.zeros(0, np.int64)
         known = np.diff(np.concatenate([[0], np.cumsum(seen > 0)])[firsts]) + (ends > 0)
         chance = np.diff(np.concatenate([[0], np.cumsum(np.log10(seen + 1))])[firsts]) + math.log10(ends + 1)
         n_tokens = np.diff(firsts) + 1
         packed, firsts = _strings(t["text"], depth)
         found = read_scores(packed, answers.filter(pc.is_valid(answers["values"])))
-        return tx.table(schema, doc_id=t["doc_id"], n_tokens=n_tokens, n_known=known, counts=chance,
+        return tx.table(schema, doc_id=t["doc_id"], n_tokens=n_tokens, n_known=known, counts=chance, n_bytes=np.diff(firsts),
                         score=np.diff(np.concatenate([[0], np.cumsum(found)])[firsts]))
 
     rated = by_block.cogroup(told.unionByName(scores, allowMissingColumns=True).groupBy(ex.BLOCK)).applyInArrow(
-        rate, "doc_id long, n_tokens long, n_known long, counts double, score double")
+        rate, "doc_id long, n_tokens long, n_known long, counts double, score double, n_bytes long")
     return rated.withColumn("_whole", whole).select(
         "doc_id", "n_tokens", "n_known", F.col("_whole.tokens").alias("train_tokens"), (F.col("counts") - F.col(
-            "n_tokens") * F.log10(F.col("_whole.tokens") + F.col("_whole.distinct") + 1)).alias("base_score"), "score")
+            "n_tokens") * F.log10(F.col("_whole.tokens") + F.col("_whole.distinct") + 1)).alias("base_score"), "score",
+        (-F.col("score") / math.log10(2) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def held_out() -> F.Column:
@@ -310,4 +327,5 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by models of six sevenths of them."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text", (~held_out()).alias("training"))
     return score(docs, "training").select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "bits_per_byte")
