@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,39 +30,46 @@ _BLOCK = re.compile(f"(?s).{{1,1000000}}{MARK}*[^{MARK}]*")
 
 
 class MarkedWords(dict):
-    """The ids of marked words, as little-endian 32-bit numbers, segmented at their first use.
+    """The ids of marked words, as little-endian 32-bit numbers, segmented when they first occur.
 
-    ``most`` bounds the number of words kept and ``longest`` their characters.
-    A full table starts anew, and longer words are segmented each time.
+    A table with more than ``most`` characters in its words starts anew.
     """
 
-    def __init__(self, model: bytes, most: int = 1 << 18, longest: int = 64):
+    def __init__(self, model: bytes, most: int = 8 << 20):
         from sentencepiece import SentencePieceProcessor
         super().__init__()
         self.processor = SentencePieceProcessor(model_proto=model)
-        self.most, self.longest = most, longest
+        self.most, self.characters = most, 0
         pieces = map(self.processor.id_to_piece, range(self.processor.get_piece_size()))
         if any(re.search(f"[^{MARK}]{MARK}", piece) for piece in pieces):
             raise ValueError("the model has pieces that run from one word into the next")
-        if self.processor.normalize(" a  b\t  ") != f"{MARK}{MARK}a{MARK}{MARK}b\t {MARK}":
+        if self.processor.normalize(" a  b\t  ") != f"{MARK}{MARK}a{MARK}{MARK}b\t{MARK}{MARK}":
             raise ValueError("the model changes white space, or adds no marker before the text")
 
-    def __missing__(self, word: str) -> bytes:
+    def _learn(self, words: set[str]) -> None:
+        if self.characters > self.most:
+            self.clear()
+            self.characters = 0
+        new = list(words.difference(self))
         # The library puts one marker before what it encodes; a lone marker is a piece.
-        ids = self.processor.encode(word[1:]) if len(word) > 1 else [self.processor.piece_to_id(word)]
-        found = np.array(ids, "<i4").tobytes()
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, which are those that the library gives for the whole text."""
-        if not text:
-            return b""
-        blocks = _BLOCK.findall(MARK + text.replace(" ", MARK))
-        return b"".join(b"".join(map(self.__getitem__, _WORD.findall(block))) for block in blocks)
+        found = self.processor.encode([word[1:] for word in new], num_threads=1)
+        raw = np.fromiter(chain.from_iterable(found), "<i4").tobytes()
+        ends = np.cumsum([4 * len(ids) for ids in found]).tolist()
+        self.update((word, raw[start:end]) for word, start, end in zip(new, [0, *ends], ends, strict=False))
+        self[MARK] = np.array([self.processor.piece_to_id(MARK)], "<i4").tobytes()
+        self.characters += sum(map(len, new))
+
+    def _joined(self, blocks: list[str]) -> list[bytes]:
+        words = [_WORD.findall(block) for block in blocks]
+        self._learn({word for own in words for word in own})
+        return [b"".join(map(self.__getitem__, own)) for own in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, which are those that the library gives for the whole text."""
+        marked = [MARK + text.replace(" ", MARK) if text else "" for text in texts]
+        if len(marked) > 1:
+            return self._joined(marked)
+        return [b"".join(ids for block in _BLOCK.findall(text) for ids in self._joined([block])) for text in marked]
 
 
 def encode_texts(docs: DataFrame, model: str, columns: tuple[str, ...] = ("doc_id",), text: str = "text",
@@ -82,7 +90,7 @@ def encode_texts(docs: DataFrame, model: str, columns: tuple[str, ...] = ("doc_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = MarkedWords(proto.value)
         for part in (small for batch in batches for small in tx.slices(batch, text)):
-            found = [words.encode(one or "") for one in part[text].to_pylist()]
+            found = words.encode([one or "" for one in part[text].to_pylist()])
             edges = np.cumsum([0, *map(len, found)]) // 4
             values = pa.ListArray.from_arrays(pa.array(edges, pa.int32()),
                                               pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -107,7 +115,7 @@ def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "decod
         from sentencepiece import SentencePieceProcessor
         processor = SentencePieceProcessor(model_proto=proto.value)
         for part in (small for batch in batches for small in tx.slices(batch, ids, 1 << 20)):
-            found = [processor.decode(one) if one else "" for one in part[ids].to_pylist()]
+            found = [processor.decode(one.values.to_numpy()) if one.is_valid and len(one) else "" for one in part[ids]]
             yield pa.RecordBatch.from_arrays([*[part[c] for c in others], pa.array(found, pa.string())], schema=arrow)
 
     return rows.select(*others, ids).mapInArrow(decode, schema)

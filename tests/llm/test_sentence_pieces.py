@@ -25,18 +25,19 @@ def library():
 @pytest.fixture(scope="module")
 def words():
     with open(default_model(), "rb") as file:
-        return MarkedWords(file.read(), most=50, longest=8)
+        return MarkedWords(file.read(), most=50)
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.sampled_from(f" {MARK}ab\t\n.é中\U0001f600Th") | st.characters(exclude_categories=["Cs"])))
 def test_ids_equal_those_of_the_whole_text(library, words, text):
-    assert list(memoryview(words.encode(text)).cast("i")) == library.encode(text)
+    assert [list(memoryview(ids).cast("i")) for ids in words.encode([text, "a b", text])] == [
+        library.encode(t) for t in (text, "a b", text)]
 
 
 def test_texts_longer_than_a_block(library, words):
     text = "ab  cd e" * 200_000 + " " * 1_200_000 + "end"
-    assert list(memoryview(words.encode(text)).cast("i")) == library.encode(text)
+    assert list(memoryview(words.encode([text])[0]).cast("i")) == library.encode(text)
 
 
 def test_odd_rows_and_clashing_columns(spark, library):
