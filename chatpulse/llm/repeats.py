@@ -75,6 +75,16 @@ def remove_repeats(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text
     return by_block.cogroup(told.groupBy(ex.BLOCK)).applyInArrow(remove, schema)
 
 
+def _merged(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges in order, with those that overlap or touch joined."""
+    if not len(first):
+        return first, end
+    order = np.argsort(first)
+    first, end = first[order], np.maximum.accumulate(end[order])
+    new = np.concatenate([[True], first[1:] > end[:-1]])
+    return first[new], end[np.append(new[1:], True)]
+
+
 class _Block:
     """The texts of one block with their anchors."""
 
@@ -147,27 +157,35 @@ class _Block:
         once[np.unique(self.stretch, return_index=True)[1]] = True
         return ex.distinct(self._strings(asking & once)[1])
 
+    def _whole_characters(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges, widened to the characters that they touch; a character has at most four bytes."""
+        follows = np.append((self.data & 0xC0) == 0x80, False)
+        for _ in range(3):
+            first, end = first - follows[first], end + follows[end]
+        return first, end
+
     def removed(self, told: pa.Table, told_strings: pa.Table, whole_characters: bool) -> dict:
-        n = len(self.data)
-        gone = np.zeros(n, bool)
+        gone = np.zeros(len(self.data), bool)
         if len(self.low):
             repeated, asking = self._known(told)
             starts, keys = self._strings(asking & ~repeated)
             if len(starts):
                 asked, _ = self.string_keys(told)
                 starts = starts[ex.read_answer(told_strings)[0][np.searchsorted(asked, keys)] > 1]
-            depth = np.bincount(np.concatenate([self.low[repeated], starts]), minlength=n + 1)
-            depth -= np.bincount(np.concatenate([self.high[repeated], starts]) + self.size, minlength=n + 1)
-            gone = np.cumsum(depth[:n]) > 0
-        if whole_characters:
-            character = np.cumsum((self.data & 0xC0) != 0x80)
-            gone = np.isin(character, character[gone]) if gone.any() else gone
-        firsts, _ = tx.spans(gone, self.offsets)
-        left = np.concatenate([[0], np.cumsum(~gone)])[self.offsets]
+            first, end = _merged(np.concatenate([self.low[repeated], starts]),
+                                 np.concatenate([self.high[repeated], starts]) + self.size)
+            if whole_characters:
+                first, end = _merged(*self._whole_characters(first, end))
+            edges = np.zeros(len(gone) + 1, np.int8)
+            edges[first], edges[end] = 1, -1
+            gone = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+        firsts, ends = tx.spans(gone, self.offsets)
         sizes = np.diff(self.offsets)
+        lost = np.bincount(np.searchsorted(self.offsets, firsts, "right") - 1, ends - firsts, len(sizes)).astype(np.int64)
+        left = np.concatenate([[0], np.cumsum(sizes - lost)])
         kept = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
             None, pa.py_buffer(left.astype(np.int64)), pa.py_buffer(self.data[~gone])])
-        return {"kept": kept.cast(pa.binary()), "n_bytes": sizes, "n_removed": sizes - np.diff(left),
+        return {"kept": kept.cast(pa.binary()), "n_bytes": sizes, "n_removed": lost,
                 "n_spans": np.diff(np.searchsorted(firsts, self.offsets))}
 
 

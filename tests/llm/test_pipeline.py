@@ -35,3 +35,14 @@ def test_one_row_of_each_group_stays(spark):
 def test_run_ends_with_sequences(spark):
     found = cp.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert {"doc_id", "piece", "sequence_id", "offset"} <= set(found.columns) and found.count() > 0
+
+
+def test_empty_table_and_clashing_columns(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long, row string, copies int, kept boolean"
+    docs = spark.createDataFrame([], schema)
+    for name, stage in cp.STAGES[:-1]:
+        assert stage(spark, docs, "").count() == 0, name
+    text = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "en", "s", 1, "x", 2, False), (2, text, "en", "s", 1, "x", 2, False)], schema)
+    for name, stage in cp.STAGES[1:-1]:
+        assert stage(spark, docs, "").columns == list(cp.COLUMNS), name
