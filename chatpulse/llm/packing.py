@@ -158,7 +158,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, columns: tuple[str, ...] = ("d
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = tx.flat(batch[text])
-            for first, end, part, bounds in tx.pieces(data, offsets, 4 << 20):
+            for first, end, part, bounds in tx.pieces(data, offsets, 1 << 20):
                 ids, edges = encoder.value.encode(part, bounds)
                 sizes = np.diff(edges)
                 pieces = -(-sizes // length)
