@@ -1,11 +1,16 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Every source gets a target size: its share of the total by weight, but never
-more than ``MOST_COPIES`` times what it has.  A document is then taken as many
-whole times as its source's target asks of each document, and the rest of the
-target is drawn: each document gets a random odds divided by its inclusion
-odds, and those with the least quotients are taken until the target is filled.
-The random numbers are hashes of the rows, so a second run takes the same rows.
+more than ``MOST_COPIES`` times what it has.  Each of its documents is then taken
+as many whole times as the target holds the source, and the rest of the target is
+drawn with unequal odds.  A document's inclusion odds grow with the number of
+binary digits of its size, as long texts carry more context for each copy, and are
+scaled so that the expected size of the draw is the rest.  Documents whose odds
+reach certainty are taken.  The others are ranked by random odds divided by
+inclusion odds, and those with the least quotients are taken until the rest is
+filled.  One that would overshoot is left out, and the draw goes on with those
+after it that still fit.  The random numbers are hashes of the rows, so a second
+run takes the same rows.
 
 Everything is DataFrame arithmetic.  A source that holds a third of all rows is
 ranked in many ranges of the quotient at once.
@@ -20,7 +25,8 @@ from chatpulse.llm import tables
 from chatpulse.session import materialized
 
 MOST_COPIES = 3
-RANGES = 1024
+# Quotients are ranked as whole numbers of PLACE_BITS bits, in ranges that share their first RANGE_BITS.
+PLACE_BITS, RANGE_BITS = 52, 12
 
 
 def n_words(text: str) -> Column:
@@ -46,17 +52,68 @@ def targets(sizes: DataFrame, cycle: int = 3, most_copies: int = MOST_COPIES) ->
             .withColumn("rest", F.col("total") - F.sum("cap").over(filled) + F.col("cap"))
             .withColumn("others", F.sum("weight").over(everything) - F.sum("weight").over(filled) + F.col("weight"))
             # The first source that its cap does not limit sets the level for itself and all after it.
-            .withColumn("level", F.min(F.when(F.col("rest") * F.col("weight") <= F.col("cap") * F.col("others"),
-                                              F.struct(F.col("cap") / F.col("weight"), F.col("rest") / F.col("others"))
-                                              )).over(everything)["col2"])
+            .withColumn("place", F.row_number().over(filled))
+            .withColumn("level", F.min(F.when(F.col("rest") * F.col("weight") <= F.col("cap") * F.col("others"), F.struct(
+                "place", F.col("rest") / F.col("others")))).over(everything)["col2"])
             .select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), "cap")).cast(
                 "double").alias("target")))
 
 
-def _quotient(chance: Column, row: Column) -> Column:
-    """Random odds over inclusion odds, squeezed into 0 to 1 in the same order."""
-    u = (F.pmod(row, F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return (u * (1 - chance)) / (u * (1 - chance) + (1 - u) * chance)
+def inclusion_odds(classes: DataFrame) -> DataFrame:
+    """``chance`` of each class of documents, so that the expected size of the draw is ``open``.
+
+    ``classes`` has the columns ``source``, ``digits``, ``words`` (the size of all its
+    documents) and ``open``.  Chances are ``min(1, level * digits)``, with one level
+    for a source, found by filling up its classes from the longest documents down.
+    ``open`` becomes what is left beside the certain documents.
+    """
+    source = Window.partitionBy("source")
+    down = source.orderBy(F.desc("digits"))
+    weight = F.col("words") * F.col("digits")
+    rest = F.col("open") - F.sum("words").over(down) + F.col("words")
+    others = F.sum(weight).over(source) - F.sum(weight).over(down) + weight
+    return (classes.withColumns({"rest": rest, "others": others})
+            .withColumn("level", F.max(F.when(F.col("rest") * F.col("digits") <= F.col("others"), F.struct(
+                "digits", F.col("rest") / F.col("others")))).over(source)["col2"])
+            .withColumn("chance", F.least(F.lit(1.0), F.coalesce(F.col("level") * F.col("digits"), F.lit(1.0))))
+            .withColumn("open", F.col("open") - F.sum(F.when(F.col("chance") >= 1, F.col("words")).otherwise(0)).over(source))
+            .select("source", "digits", "chance", "open"))
+
+
+def _place(chance: Column, row: Column) -> Column:
+    """Random odds over inclusion odds, as a whole number in the same order."""
+    u = (F.pmod(row, F.lit(1 << PLACE_BITS)) + 0.5) / float(1 << PLACE_BITS)
+    return F.floor(u * (1 - chance) / (u * (1 - chance) + (1 - u) * chance) * float((1 << PLACE_BITS) - 1))
+
+
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+
+
+def _filled(ranked: DataFrame, open_: DataFrame) -> DataFrame:
+    """``source``, ``upto`` and ``gap``: the last place before a source's rows would exceed ``open``, and what stays open.
+
+    ``ranked`` has ``source``, ``place`` and ``size``, ``open_`` one row for each source.
+    """
+    in_range = ranked.withColumn("range", F.shiftright("place", PLACE_BITS - RANGE_BITS))
+    so_far = Window.partitionBy("source").orderBy("range")
+    ranges = in_range.groupBy("source", "range").agg(F.sum("size").alias("size")).withColumn(
+        "before", F.sum("size").over(so_far) - F.col("size"))
+    # The range in which the target is exceeded, and then the place within it.
+    over = tables.beside(materialized(ranges.alias("r").join(open_.alias("o"), _same("r", "o")).where(
+        "before <= open AND before + size > open").select("r.source", "range", "before", "open")))
+    inside = Window.partitionBy("source").orderBy("place")
+    last = (in_range.alias("r").join(over.alias("o"), _same("r", "o") & (F.col("r.range") == F.col("o.range")))
+            .groupBy("r.source", "place").agg(F.sum("size").alias("size"), F.first("before").alias("before"),
+                                              F.first("open").alias("open"))
+            .withColumn("sum", F.col("before") + F.sum("size").over(inside)).where("sum <= open")
+            .groupBy("source").agg(F.max("place").alias("place"), F.max("sum").alias("sum")))
+    # Without a fitting row in that range, all ranges before it are taken; a source that is never exceeded is taken whole.
+    start = F.shiftleft("range", PLACE_BITS - RANGE_BITS) - 1
+    found = over.alias("o").join(last.alias("l"), _same("o", "l"), "left").select(
+        "o.source", F.coalesce("place", start).alias("upto"), (F.col("open") - F.coalesce("sum", "before")).alias("gap"))
+    return tables.beside(materialized(open_.alias("a").join(found.alias("f"), _same("a", "f"), "left").select(
+        "a.source", F.coalesce("upto", F.lit(1 << PLACE_BITS)).alias("upto"), F.coalesce("gap", F.lit(0.0)).alias("gap"))))
 
 
 def mix(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text: str = "text", source: str = "source",
@@ -66,44 +123,39 @@ def mix(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text: str = "te
     ``copies`` says how often the mix takes the row, 0 to ``most_copies`` times.
     Rows equal in ``key`` share their fate.  An empty or null text has size 0 and
     is taken as often as its source's whole copies say.  Null sources form one.
+    A very long text is drawn only if it fits into what its source's target leaves open.
     """
-    rows = docs.select(F.col(source).alias("source"), n_words(text).alias("size"), F.xxhash64(*key).alias("row"))
-    rows = materialized(rows)
-    aims = targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), most_copies=most_copies)
+    digits = F.length(F.bin("size"))
+    rows = materialized(docs.select(F.col(source).alias("source"), n_words(text).alias("size"), F.xxhash64(*key).alias("row")))
+    classes = materialized(rows.groupBy("source", digits.alias("digits")).agg(F.sum("size").alias("words")))
+    aims = targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), most_copies=most_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    aims = tables.beside(materialized(aims.withColumn("whole", F.floor(ratio)).withColumn("chance", ratio - F.col("whole")).withColumn(
+    aims = tables.beside(materialized(aims.withColumn("whole", F.floor(ratio)).withColumn(
         "open", F.col("target") - F.col("whole") * F.col("source_size"))))
-
-    same = F.col("r.source").eqNullSafe(F.col("a.source"))
-    ranked = rows.alias("r").join(aims.alias("a"), same).where("size > 0").select(
-        "a.source", "size", "open", _quotient(F.col("chance"), F.col("row")).alias("quotient")).withColumn(
-        "range", F.floor(F.col("quotient") * RANGES))
-    # The range in which the target is reached, and then the place within it.
-    upto = Window.partitionBy("source").orderBy("range")
-    reached = materialized(ranked.groupBy("source", "range").agg(F.sum("size").alias("size"), F.first("open").alias("open"))
-               .withColumn("before", F.sum("size").over(upto) - F.col("size"))
-               .where((F.col("before") < F.col("open")) & (F.col("before") + F.col("size") >= F.col("open")))
-               .select("source", "range", "before"))
-    reached = tables.beside(reached)
-    inside = Window.partitionBy("source").orderBy("quotient")
-    last = (ranked.alias("r").join(reached.alias("a"), same & (F.col("r.range") == F.col("a.range")))
-            .select("r.source", "quotient", "size", "open", "before")
-            .groupBy("source", "quotient").agg(*[F.first(c).alias(c) for c in ("open", "before")], F.sum("size").alias("size"))
-            .withColumn("upto", F.col("before") + F.sum("size").over(inside))
-            # A row that would overshoot by more than it closes is left out.
-            .where(F.col("upto") - F.col("size") / 2 <= F.col("open"))
-            .groupBy("source").agg(F.max("quotient").alias("limit")))
-    # Without a row in that range, all ranges before it are taken.
-    limits = tables.beside(materialized(aims.alias("r").join(reached.alias("a"), same, "left").select("r.*", "range").alias("r").join(
-        last.alias("a"), same, "left").select("r.source", "source_size", "target", "whole", "chance", F.coalesce(
-            "limit", F.col("range") / RANGES - 1e-12, F.when(F.col("open") > 0, 1.0).otherwise(-1.0)).alias("limit"))))
-    aim = F.col("_aim")
-    taken = (_quotient(aim.chance, F.col("_row")) <= aim["limit"]) & (F.col("_size") > 0)
+    odds = tables.beside(materialized(inclusion_odds(classes.where("words > 0").alias("c").join(
+        aims.alias("a"), _same("c", "a")).select("c.source", "digits", "words", "open"))))
+
+    ranked = rows.where("size > 0").alias("r").join(odds.alias("o"), _same("r", "o") & (digits == F.col("digits"))).where(
+        "chance > 0 AND chance < 1").select("r.source", "size", _place(F.col("chance"), F.col("row")).alias("place"))
+    first = _filled(ranked, odds.groupBy("source").agg(F.first("open").alias("open")))
+    fitting = ranked.alias("r").join(first.alias("f"), _same("r", "f")).where("place > upto AND size <= gap").select(
+        "r.source", "size", "place")
+    second = _filled(fitting, first.select("source", F.col("gap").alias("open")))
+    ends = first.alias("f").join(second.alias("s"), _same("f", "s")).select(
+        "f.source", F.col("f.upto").alias("upto"), F.col("f.gap").alias("gap"), F.col("s.upto").alias("late"))
+    plan = tables.beside(materialized(aims.alias("a").join(odds.alias("o"), _same("a", "o"), "left").join(
+        ends.alias("e"), _same("a", "e"), "left").groupBy("a.source", "source_size", "target", "whole", "upto", "gap", "late").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("digits").isNotNull(), F.struct("digits", "chance")))).alias("chances"))))
+
+    aim, size = F.col("_aim"), F.col("_size")
+    chance = F.coalesce(F.try_element_at(aim.chances, F.length(F.bin(size))), F.lit(0.0))
+    place = _place(chance, F.col("_row"))
+    drawn = (size > 0) & (chance > 0) & ((chance >= 1) | (place <= aim.upto) | ((size <= aim.gap) & (place <= aim.late)))
     return (docs.select(*dict.fromkeys([*columns, text, source, *key])).select(
         *dict.fromkeys([*columns, source]), n_words(text).alias("_size"), F.xxhash64(*key).alias("_row")).join(
-        limits.select(F.struct("*").alias("_aim")), F.col(source).eqNullSafe(aim.source)).select(
-        *columns, F.col("_size").alias("size"), aim.source_size.alias("source_size"), aim.target.alias("target"),
-        (aim.whole + taken.cast("int")).cast("int").alias("copies")))
+        plan.select(F.struct("*").alias("_aim")), F.col(source).eqNullSafe(aim.source)).select(
+        *columns, size.alias("size"), aim.source_size.alias("source_size"), aim.target.alias("target"),
+        (aim.whole + F.coalesce(drawn, F.lit(False)).cast("int")).cast("int").alias("copies")))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,3 +58,41 @@ def test_odd_rows_and_empty_table(spark):
     found = mix(spark.createDataFrame(rows, schema)).collect()
     assert len(found) == 4 and sum(r["size"] for r in found) == 5
     assert mix(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_targets_of_equal_sources(spark):
+    sizes = {f"s{i}": 100 for i in range(12)}
+    rows = targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r.source: r.target for r in rows} == pytest.approx(reshare(sizes))
+
+
+def test_the_draw_keeps_each_documents_own_odds(spark):
+    """90 sources hold the same texts under other ids; a document's share of draws is its intended odds.
+
+    Single texts are small beside the target, so few are left out for overshooting.
+    """
+    sizes = [3] * 400 + [20] * 300 + [100] * 120 + [300] * 60
+    docs = spark.createDataFrame([(i, "w " * n) for i, n in enumerate(sizes)], "i long, text string").crossJoin(
+        spark.range(90)).selectExpr("id * 1000 + i AS doc_id", "text", "lpad(id, 3, '0') AS source")
+    found = mix(docs, ("doc_id",)).collect()
+    for third in range(3):
+        own = [r for r in found if r.doc_id // 1000 % 3 == third]
+        ratio = own[0].target / sum(sizes)
+        rest = (ratio - int(ratio)) * sum(sizes)
+        low, high = 0.0, 1.0
+        for _ in range(60):
+            level = (low + high) / 2
+            full = sum(n * min(1, level * n.bit_length()) for n in sizes) >= rest
+            low, high = (low, level) if full else (level, high)
+        for n in set(sizes):
+            drawn = [r.copies - int(ratio) for r in own if r["size"] == n]
+            assert abs(sum(drawn) / len(drawn) - min(1, high * n.bit_length()) * (rest > 0)) < 0.04, (third, n)
+
+
+def test_a_text_that_overshoots_makes_room_for_others(spark):
+    rows = [(i, "w " * (20_000 if i % 500 == 0 else 10), "ab"[i % 2]) for i in range(4000)]
+    found = mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), ("doc_id", "source")).collect()
+    taken = defaultdict(int)
+    for r in found:
+        taken[r.source, r.target] += r.copies * r["size"]
+    assert all(0 <= target - words <= 20 for (_, target), words in taken.items()), taken
