@@ -1,16 +1,20 @@
-"""Finding licence notices in texts with a positional index of their words.
-
-The index holds every word of every notice with its places.  Where two or more
-of a text's words stand at the distances that a notice gives them, the notice may
-begin there.  If its key phrase then stands word for word in its place, the text
-has the notice's label, and the share of the notice that matches, weighted by
-rarity, is the finding's score.  A key phrase has at least two words, so none is
-missed.
+"""Finding licence notices in texts with a positional index of rare words.
+
+A notice is a run of words with mandatory phrases in it, which name the licence
+and its version.  The index holds the places of the notices' rare words: those of
+the highest inverse document frequency, down to the level at which every notice
+still has one in its mandatory phrases.  A text's words of that rarity are looked
+up.  Where all of a notice's rare mandatory words stand at the distances that the
+notice gives them, the mandatory phrases are compared word for word.  So no notice
+with its mandatory phrases in place is missed, and a licence's version is told
+apart from the others.  The share of the whole notice that matches, weighted by
+rarity, is the finding's score.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -24,25 +28,68 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from chatpulse.llm import tables
 from chatpulse.llm import text as tx
 
-# Label, key phrase, and a notice that holds it.
+# Label and notice, with the mandatory phrases in brackets.  A label without a version stands for all versions.
 NOTICES = (
-    ("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "free of charge to any person", "permission is hereby granted free of charge to any person obtaining a copy "
-     "of this software and associated documentation files"),
-    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification "
-     "are permitted provided that the following conditions are met"),
-    ("isc", "with or without fee", "permission to use copy modify and or distribute this software for any purpose with "
-     "or without fee is hereby granted"),
-    ("gpl", "general public license", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "gnu general public license", "you can redistribute it and or modify it under the terms of the gnu general "
-     "public license as published by the free software foundation"),
-    ("lgpl", "lesser general public license", "under the terms of the gnu lesser general public license"),
-    ("mpl-2.0", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("unlicense", "released into the public domain", "this is free and unencumbered software released into the public domain"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("afl-3.0", "licensed under the [academic free license version 3 0]"),
+    ("agpl", "under the terms of the gnu [affero general public license]"),
+    ("agpl-3.0", "licensed under the gnu [affero general public license version 3]"),
+    ("agpl-3.0", "licensed under the gnu [affero general public license v3]"),
+    ("agpl-3.0", "under the terms of the gnu [affero general public license as published by] the free software foundation "
+     "[either version 3] of the license"),
+    ("apache-1.1", "the [apache software license version 1 1]"),
+    ("apache-2.0", "licensed under the [apache license version 2 0]"),
+    ("apache-2.0", "licensed under the [apache license 2 0]"),
+    ("artistic-2.0", "licensed under the [artistic license 2 0]"),
+    ("bsd", "redistribution and use in [source and binary forms] with or without modification are permitted provided that "
+     "the following conditions are met"),
+    ("bsd-2-clause", "licensed under the [bsd 2 clause] license"),
+    ("bsd-3-clause", "licensed under the [bsd 3 clause] license"),
+    ("bsd-3-clause", "[neither the name of] the copyright holder nor the names of its contributors may be used to endorse or "
+     "promote products derived from this software"),
+    ("bsl-1.0", "distributed under the [boost software license version 1 0]"),
+    ("bsl-1.0", "[boost software license 1 0]"),
+    ("cc-by", "this work is licensed under a [creative commons attribution] 4 0 international license"),
+    ("cc-by-nc", "licensed under [cc by nc] 4 0"),
+    ("cc-by-nc", "licensed under a [creative commons attribution noncommercial] 4 0 international license"),
+    ("cc-by-nd", "licensed under [cc by nd] 4 0"),
+    ("cc-by-sa", "licensed under [cc by sa] 4 0"),
+    ("cc-by-sa", "licensed under a [creative commons attribution sharealike] 4 0 international license"),
+    ("cc0-1.0", "released under [cc0 1 0] universal"),
+    ("cddl-1.0", "the [common development and distribution license version 1 0]"),
+    *((f"epl-{v}.0", notice.format(v=v)) for v in (1, 2) for notice in (
+        "made available under the terms of the [eclipse public license v{v} 0]", "under the [eclipse public license v {v} 0]",
+        "under the [eclipse public license {v} 0]", "under the [eclipse public license version {v} 0]")),
+    ("eupl-1.2", "licensed under the [european union public licence] [v 1 2]"),
+    ("gpl", "you can redistribute it and or modify it under the terms of the gnu [general public license]"),
+    *((f"gpl-{v}.0", notice.format(v=v)) for v in (2, 3) for notice in (
+        "this work is licensed under the [gnu general public license version {v}]",
+        "licensed under the [gnu general public license v{v}]",
+        "under the terms of the [gnu general public license as published by] the free software foundation [either version {v}] "
+        "of the license or at your option any later version")),
+    ("isc", "licensed under the [isc license]"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose [with or without fee] is hereby granted"),
+    ("lgpl", "under the terms of the gnu [lesser general public license]"),
+    ("lgpl-2.1", "licensed under the gnu [lesser general public license version 2 1]"),
+    ("lgpl-2.1", "under the terms of the gnu [lesser general public license as published by] the free software foundation "
+     "[either version 2 1] of the license"),
+    ("lgpl-3.0", "licensed under the gnu [lesser general public license version 3]"),
+    ("lgpl-3.0", "under the terms of the gnu [lesser general public license as published by] the free software foundation "
+     "[either version 3] of the license"),
+    ("mit", "released under the [mit license]"),
+    ("mit", "permission is hereby granted [free of charge to any person] obtaining a copy of this software and associated "
+     "documentation files"),
+    ("mpl", "subject to the terms of the [mozilla public license]"),
+    *((f"mpl-{v[0]}.{v[2]}", notice.format(v=v)) for v in ("1 1", "2 0") for notice in (
+        "this source code form is subject to the terms of the [mozilla public license v {v}]",
+        "subject to the [mozilla public license version {v}]", "under the [mozilla public license {v}]")),
+    ("ms-pl", "licensed under the [microsoft public license]"),
+    ("ofl-1.1", "this font software is licensed under the [sil open font license version 1 1]"),
+    ("postgresql", "released under the [postgresql license]"),
+    ("unlicense", "this is free and unencumbered software [released into the public domain]"),
+    ("wtfpl", "[do what the fuck you want to public license]"),
+    ("zlib", "released under the [zlib license]"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be "
+     "[held liable for any damages arising from the use of this software]"),
 )
 # Phrases that give their label wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -57,21 +104,21 @@ def _hashes(words: str) -> np.ndarray:
 
 
 class Index:
-    """The places of all words of the notices, and every notice's words and weights."""
-
-    def __init__(self, notices: tuple[tuple[str, str, str], ...]):
-        bodies = [_hashes(body) for _, _, body in notices]
-        held = Counter(h for body in bodies for h in set(body.tolist()))
-        self.labels = [label for label, _, _ in notices]
-        self.words = bodies
-        self.weights = [np.array([math.log(1 + len(notices) / held[h]) for h in body.tolist()]) for body in bodies]
-        self.phrases, postings = [], []
-        for n, (_, phrase, body) in enumerate(notices):
-            self.phrases.append((len(body[:f" {body} ".index(f" {phrase} ")].split()), _hashes(phrase)))
-            postings += [(word, n, at) for at, word in enumerate(bodies[n].tolist())]
-        postings.sort()
+    """Where the rare words of the notices stand, and every notice's words, weights and mandatory phrases."""
+
+    def __init__(self, notices: tuple[tuple[str, str], ...]):
+        self.labels = [label for label, _ in notices]
+        self.words = [_hashes(re.sub(r"[][]", "", notice)) for _, notice in notices]
+        held = Counter(h for words in self.words for h in set(words.tolist()))
+        rarity = {h: math.log(1 + len(notices) / n) for h, n in held.items()}
+        self.weights = [np.array([rarity[h] for h in words.tolist()]) for words in self.words]
+        self.mandatory = [np.array(_bracketed(notice)) for _, notice in notices]
+        least = min(weights[places].max() for weights, places in zip(self.weights, self.mandatory, strict=True))
+        postings = sorted((int(words[at]), n, int(at)) for n, (words, weights, places) in enumerate(zip(
+            self.words, self.weights, self.mandatory, strict=True)) for at in places if weights[at] >= least)
         self.keys, self.notice, self.place = (np.array(x, t) for x, t in zip(
             zip(*postings, strict=True), (np.uint64, np.int64, np.int64), strict=True))
+        self.needed = np.bincount(self.notice, minlength=len(notices))
 
     def find(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """The text, notice and score of every notice found in the words of some texts."""
@@ -82,35 +129,41 @@ class Index:
         # Notices may begin before a text does; the offset keeps their numbers positive.
         begin = np.repeat(hits, counts) - self.place[posting] + (1 << 20)
         starts, votes = np.unique(begin * len(self.words) + self.notice[posting], return_counts=True)
-        begins, notices = np.divmod(starts[votes >= 2], len(self.words))
-        for notice, (at, phrase) in enumerate(self.phrases):
-            places = begins[notices == notice] - (1 << 20) + at
-            places = places[(places >= 0) & (places + len(phrase) <= len(words))]
-            for k, word in enumerate(phrase):
-                places = places[words[places + k] == word]
-            texts = np.searchsorted(firsts, places, "right") - 1
-            weights = self.weights[notice]
-            for begin, text in zip((places - at).tolist(), texts.tolist(), strict=True):
-                if begin + at + len(phrase) > firsts[text + 1]:
-                    continue
-                a, b = max(begin, int(firsts[text])), min(begin + len(weights), int(firsts[text + 1]))
-                same = words[a:b] == self.words[notice][a - begin:b - begin]
-                yield text, notice, float(weights[a - begin:b - begin][same].sum() / weights.sum())
+        begins, notices = np.divmod(starts, len(self.words))
+        whole = votes == self.needed[notices]
+        for begin, notice in zip((begins[whole] - (1 << 20)).tolist(), notices[whole].tolist(), strict=True):
+            own, weights, places = self.words[notice], self.weights[notice], self.mandatory[notice] + begin
+            text = int(np.searchsorted(firsts, places[0], "right")) - 1
+            if places[0] < 0 or places[-1] >= firsts[text + 1] or (words[places] != own[places - begin]).any():
+                continue
+            a, b = max(begin, int(firsts[text])), min(begin + len(own), int(firsts[text + 1]))
+            same = words[a:b] == own[a - begin:b - begin]
+            yield text, notice, float(weights[a - begin:b - begin][same].sum() / weights.sum())
+
+
+def _bracketed(notice: str) -> list[int]:
+    """Places of a notice's words that stand in brackets."""
+    places, inside = [], False
+    for at, word in enumerate(notice.split()):
+        inside |= word.startswith("[")
+        places += [at] * inside
+        inside &= not word.endswith("]")
+    return places
 
 
 @cache
-def _index(notices: tuple[tuple[str, str, str], ...]) -> Index:
+def _index(notices: tuple[tuple[str, str], ...]) -> Index:
     return Index(notices)
 
 
 def scan(docs: DataFrame, columns: tuple[str, ...] = ("doc_id",), text: str = "text",
-         notices: tuple[tuple[str, str, str], ...] = NOTICES) -> DataFrame:
+         notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``columns`` with the licence labels of each text and where fixed phrases stand.
 
     Words are runs of letters and digits, in lower case.  ``n_base`` counts the
     places of ``PHRASES``, ``first_word`` and ``last_word`` are the least and
     greatest of them, and ``base_labels`` their labels.  ``labels`` adds those of
-    the notices found; ``score`` is the best of their scores, and 1 for a fixed
+    the notices found, with their versions; ``score`` is the best of their scores, and 1 for a fixed
     phrase.  A null or empty text has no words.  Columns not named are not read.
     """
     schema = T.StructType([*[docs.schema[c] for c in columns], *T.StructType.fromDDL(
