@@ -176,8 +176,10 @@ def link_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.coalesce("root", "set_id").alias("root")).agg(F.min("doc_id").alias("component_id"))
     of_set = sets.select("set_id").join(roots, F.col("set_id") == F.col("id"), "left").select(
         "set_id", F.coalesce("root", "set_id").alias("root")).join(found, "root").select("set_id", "component_id")
-    return rows.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Most documents can have no partner; they stay out of the join, where their null keys would meet in one task.
+    alone = rows.where(F.col("set_id").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return alone.union(maybe.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
