@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.llm import text as tx
+
 BLOCK = "_block"
 BLOCK_BYTES = 4 << 20
 ASKED = "_block long, part int, keys binary, counts binary"
@@ -112,6 +114,7 @@ def answer(asked: DataFrame, exact: bool = False) -> DataFrame:
 
 
 def _sum_up(rows: pa.Table, exact: bool) -> pa.Table:
+    tx.return_memory()
     rows = rows.sort_by(BLOCK)
     counts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["counts"]]
     ends = np.cumsum([len(c) for c in counts])

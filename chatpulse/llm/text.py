@@ -7,8 +7,9 @@ Null texts count as empty ones.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,28 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
 
+@cache
+def return_memory() -> None:
+    """From now on, this process hands arrays of a megabyte and more back to the system once they are freed.
+
+    Python workers wait for their next task with what they hold, and the C library
+    would keep ever larger arrays for reuse.  Does nothing where that library has
+    no such setting.
+    """
+    setting = getattr(ctypes.CDLL(None), "mallopt", None)
+    if setting:
+        map_from, trim_from = -3, -1  # M_MMAP_THRESHOLD and M_TRIM_THRESHOLD
+        setting(map_from, 1 << 20)
+        setting(trim_from, 1 << 20)
+        pa.set_memory_pool(pa.system_memory_pool())
+
+
 def flat(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts after one another, and where each text starts.
 
     The offsets have one entry more than there are texts: the end of the last.
     """
+    return_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
