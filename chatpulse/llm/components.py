@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.llm.tables import look_up
 from chatpulse.session import materialized
 
 
@@ -18,7 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     links = materialized(_tidy(links))
     state = _fingerprint(links)
     while state[0]:
-        links = materialized(_tidy(_hang(_hang(links, larger=True), larger=False)))
+        links = materialized(_tidy(_hang(_hang(links, True, 2 * state[0]), False, 2 * state[0])))
         before, state = state, _fingerprint(links)
         if state == before:
             break
@@ -31,11 +32,14 @@ def _tidy(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
 
-def _hang(links: DataFrame, larger: bool) -> DataFrame:
-    """Link each id's larger (or smaller) neighbours, and itself, to its least neighbour."""
+def _hang(links: DataFrame, larger: bool, most: int) -> DataFrame:
+    """Link each id's larger (or smaller) neighbours, and itself, to its least neighbour.
+
+    ``most`` is no less than the number of neighbours of all ids together.
+    """
     both = links.union(links.select("b", "a")) if larger else links
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    moved = both.join(least, "a")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+    moved, least = look_up(both, least, "a", "n", most), least.drop("n")
     if larger:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             least.where("a <> least"))

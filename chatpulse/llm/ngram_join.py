@@ -140,7 +140,8 @@ def link_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     maybe = rows.where(F.col("set_id").isNotNull())
     sets = tables.stored(maybe.groupBy("set_id").agg(
         F.first("group").alias("group"), F.first("n_shingles").alias("n"), F.first("rare").alias("rare"),
-        F.first("prefix").alias("prefix"), F.first("shingles").alias("shingles")))
+        F.first("prefix").alias("prefix"), F.first("shingles").alias("shingles"),
+        F.min("doc_id").alias("least_id"), F.count("*").alias("copies")))
     groups = sets.groupBy("group").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("prefix").alias(
         "prefix"), F.min_by("set_id", F.struct("rare", "set_id")).alias("typical"))
     posted = materialized(groups.select(
@@ -149,8 +150,9 @@ def link_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # The most typical group of a shingle has the fewest shingles of its own.
     hubs = posted.groupBy("shingle").agg(F.count("*").alias("groups"), F.min(
-        F.struct("rare", "typical", "n", "place")).alias("hub")).where("groups > 1").select("shingle", "hub")
-    near = posted.alias("p").join(hubs, "shingle").where(_possible("p", "hub")).select(
+        F.struct("rare", "typical", "n", "place")).alias("hub")).where("groups > 1")
+    near = tables.look_up(posted.select("shingle", F.struct("typical", "n", "place").alias("p")), hubs, "shingle",
+                          "groups", posted.count()).where(_possible("p", "hub")).select(
         F.col("p.typical").alias("a"), F.col("hub.typical").alias("b"))
     members = sets.join(groups.select("group", "typical"), "group").select(F.col("set_id").alias("a"), F.col(
         "typical").alias("b"))
@@ -172,13 +174,15 @@ def link_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if not more.isEmpty():
         roots = components(links.union(more))
 
-    found = maybe.select("doc_id", "set_id").join(roots, F.col("set_id") == F.col("id"), "left").groupBy(
-        F.coalesce("root", "set_id").alias("root")).agg(F.min("doc_id").alias("component_id"))
-    of_set = sets.select("set_id").join(roots, F.col("set_id") == F.col("id"), "left").select(
-        "set_id", F.coalesce("root", "set_id").alias("root")).join(found, "root").select("set_id", "component_id")
+    n_docs = rows.count()
+    in_root = materialized(sets.select("set_id", "least_id", "copies").join(roots, F.col("set_id") == F.col("id"), "left")
+                           .select("set_id", "least_id", "copies", F.coalesce("root", "set_id").alias("root")))
+    of_root = in_root.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count("*").alias("held"))
+    of_set = tables.look_up(in_root, of_root, "root", "held", n_docs).select("set_id", "component_id", "copies")
     # Most documents can have no partner; they stay out of the join, where their null keys would meet in one task.
     alone = rows.where(F.col("set_id").isNull()).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return alone.union(maybe.select("doc_id", "n_shingles", "set_id").join(of_set, "set_id").select(
+    linked = tables.look_up(maybe.select("doc_id", "n_shingles", "set_id"), of_set, "set_id", "copies", n_docs)
+    return alone.union(linked.select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

@@ -34,3 +34,18 @@ def stored(df: DataFrame) -> DataFrame:
 def beside(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """``df``, broadcast to joins if it is counted to be small; otherwise joins shuffle it."""
     return F.broadcast(df) if df.count() <= most_rows else df
+
+
+def look_up(rows: DataFrame, values: DataFrame, key: str, count: str, n_rows: int) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row for each ``key``; rows without one go.
+
+    ``count`` tells at least how many rows have the key.  The values of frequent
+    keys are broadcast, so their rows stay spread out; the others are shuffled.  Of
+    ``n_rows`` rows or fewer, at most 500,000 keys can be frequent.
+    """
+    frequent = max(1000, n_rows // 500_000)
+    common = values.where(F.col(count) > frequent).drop(count).withColumn("_common", F.lit(True))
+    marked = rows.join(F.broadcast(common), key, "left")
+    others = marked.where("_common IS NULL").select(*rows.columns).join(
+        values.where(F.col(count) <= frequent).drop(count), key)
+    return marked.where("_common").drop("_common").unionByName(others)
