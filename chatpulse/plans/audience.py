@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.functions import windows as W
 from chatpulse.operators import directory as dr
+from chatpulse.operators import sequence as sq
 from chatpulse.operators import tallies as tl
 from chatpulse.operators import visits as vs
 from chatpulse.session import materialized
@@ -90,6 +91,24 @@ def channel_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("viewers") > 0, F.col("chatters") / F.col("viewers")).alias("chatters_per_viewer"))
 
 
+def audience_flow(spark: SparkSession, data_dir: str, gap_s: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Where people go on to chat: moves from one channel to another less than ``gap_s`` seconds later.
+
+    A sender's messages are put in order by slots of ``gap_s`` seconds, so that
+    someone who writes a lot keeps many tasks busy.  Repeated deliveries count once.
+    """
+    gap = gap_s * W.MICROS_PER_SECOND
+    chat = tables.chat_lines(spark, data_dir).select(
+        "msg_id", "sender", "channel", F.unix_micros("ts").alias("us")).dropDuplicates(["msg_id"])
+    ordered = sq.with_previous(chat, ["sender"], ["us", "msg_id"], ["channel", "us"], F.floor(F.col("us") / F.lit(gap)))
+    moves = ordered.where((F.col("prev_channel") != F.col("channel")) & (F.col("us") - F.col("prev_us") < gap))
+    by_person = moves.groupBy(F.col("prev_channel").alias("from_channel"), F.col("channel").alias("to_channel"),
+                              "sender").agg(F.count(F.lit(1)).alias("moves"))
+    pairs = by_person.groupBy("from_channel", "to_channel").agg(
+        F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("chatters"))
+    return pairs.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_channel")))
+
+
 # ---------------------------------------------------------------- SQL statements for DuckDB
 
 CHATTER_VISITS_SQL = """
@@ -142,3 +161,13 @@ FROM listed l LEFT JOIN chat_lines c
   ON c.channel = l.channel AND c.ts >= fetched_at AND c.ts < fetched_at + INTERVAL 10 MINUTE
 GROUP BY snapshot_id, l.channel, game, viewers
 """
+
+AUDIENCE_FLOW_SQL = """
+WITH moves AS (
+  SELECT sender, channel AS from_channel, lead(channel) OVER w AS to_channel, lead(us) OVER w - us AS wait
+  FROM (SELECT DISTINCT msg_id, sender, channel, epoch_us(ts) AS us FROM chat_lines)
+  WINDOW w AS (PARTITION BY sender ORDER BY us, msg_id))
+SELECT from_channel, to_channel, count(*) AS moves, count(DISTINCT sender) AS chatters,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_channel) AS share
+FROM moves WHERE to_channel <> from_channel AND wait < 1800000000 GROUP BY from_channel, to_channel
+"""

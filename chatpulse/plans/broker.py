@@ -86,6 +86,29 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str, block: int = OFFSET_BL
                        (F.col("offset") - F.col("prev_offset") - 1).alias("missing"))
 
 
+def topic_disorder(spark: SparkSession, data_dir: str, block: int = OFFSET_BLOCK) -> DataFrame:
+    """How far the records of each topic partition lag behind newer ones with smaller offsets.
+
+    The greatest lag is how long a stream must wait before it closes a window.
+    Records are compared with the newest one before them inside their block of
+    offsets, and with the newest one of all earlier blocks, so a busy partition
+    is spread over many tasks.
+    """
+    place = ["topic", "partition", "block"]
+    records = tables.topic_log(spark, data_dir).select(
+        "topic", "partition", "offset", F.unix_micros("timestamp").alias("us"), F.floor(F.col("offset") / block).alias("block"))
+    order = Window.partitionBy(*place).orderBy("offset")
+    inside = records.withColumns({
+        "newest": F.max("us").over(order.rangeBetween(Window.unboundedPreceding, -1)),
+        "repeated": F.coalesce(F.lag("offset").over(order) == F.col("offset"), F.lit(False))})
+    earlier = records.groupBy(*place).agg(F.max("us").alias("newest")).select(*place, F.max("newest").over(
+        Window.partitionBy("topic", "partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    lag = F.greatest("newest", "before") - F.col("us")
+    return inside.where("NOT repeated").join(earlier, place).withColumn("lag", lag).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(F.col("lag") > 0).alias("late"),
+        F.greatest(F.coalesce(F.max("lag"), F.lit(0)), F.lit(0)).alias("max_lag_us"))
+
+
 # ---------------------------------------------------------------- SQL statements for DuckDB
 
 DECODED_MESSAGES_SQL = """
@@ -115,3 +138,12 @@ FROM (SELECT topic, "partition", "offset",
       FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_log))
 WHERE "offset" > prev + 1
 """
+
+TOPIC_DISORDER_SQL = """
+SELECT topic, "partition", count(*) AS records, count(*) FILTER (WHERE lag > 0) AS late,
+       greatest(coalesce(max(lag), 0), 0) AS max_lag_us
+FROM (SELECT topic, "partition", max(us) OVER (
+               PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - us AS lag
+      FROM (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") AS us FROM topic_log))
+GROUP BY topic, "partition"
+"""

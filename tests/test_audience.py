@@ -19,8 +19,9 @@ START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", [(aq.chatter_visits, aq.CHATTER_VISITS_SQL),
                                        (aq.chatter_retention, aq.CHATTER_RETENTION_SQL),
-                                       (aq.channel_engagement, aq.CHANNEL_ENGAGEMENT_SQL)],
-                         ids=["visits", "retention", "engagement"])
+                                       (aq.channel_engagement, aq.CHANNEL_ENGAGEMENT_SQL),
+                                       (aq.audience_flow, aq.AUDIENCE_FLOW_SQL)],
+                         ids=["visits", "retention", "engagement", "flow"])
 def test_audience_matches_sql(spark, folder, query, sql):
     path = data_dir(folder)
     assert_same_rows(query(spark, path), duck_connection(path), sql)
