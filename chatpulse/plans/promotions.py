@@ -17,6 +17,8 @@ from chatpulse.plans.context import ChatHistory
 from chatpulse.plans.windows import MATCHED_MESSAGES_SQL
 from chatpulse.session import materialized
 
+FORECAST_SPANS = 12
+
 
 def _best(count: str, *others: str) -> Column:
     """The row with the greatest ``count``, and the greatest channel among equals; NULL if all are 0."""
@@ -72,6 +74,30 @@ def sampling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("whole.channel") == F.col("sample.channel"), F.lit(False)).alias("agrees"))
 
 
+def promotion_forecast(spark: SparkSession, data_dir: str, look_back: int = FORECAST_SPANS) -> DataFrame:
+    """Hits expected in each channel in the ten minutes to come, for every ten minutes of the latest day.
+
+    The forecast is the mean of the ``look_back`` spans before, silent ones
+    included, as far back as the chat goes.  Single spans hold few hits, so their
+    mean tells more about the next one than the last span alone.  The chat is
+    reduced to one row per channel and span; only the spans looked at are filled up.
+    """
+    history = ChatHistory(spark, data_dir)
+    span = F.floor(F.unix_micros("ts") / F.lit(W.SAMPLE_SLIDE_SECONDS * W.MICROS_PER_SECOND)).alias("span")
+    counts = materialized(history.with_hit(history.messages()).groupBy("channel", span).agg(
+        F.count_if("is_hit").alias("hits")))
+    begin, last = counts.agg(F.coalesce(F.min("span"), F.lit(0)), F.coalesce(F.max("span"), F.lit(0))).first()
+    day = last - last % (W.MICROS_PER_DAY // W.MICROS_PER_SECOND // W.SAMPLE_SLIDE_SECONDS)
+    lively = counts.where("hits > 0").groupBy("channel").agg(F.min("span").alias("first_hit"))
+    spans = lively.withColumn("span", F.explode(F.sequence(F.lit(max(begin, day - look_back)), F.lit(last + 1))))
+    filled = spans.join(counts, ["channel", "span"], "left").withColumn("hits", F.coalesce("hits", F.lit(0)))
+    before = Window.partitionBy("channel").orderBy("span").rowsBetween(-look_back, -1)
+    return filled.withColumn("forecast", F.avg("hits").over(before)).where(
+        (F.col("span") >= day) & (F.col("span") > F.col("first_hit"))).select(
+        F.timestamp_seconds(F.col("span") * W.SAMPLE_SLIDE_SECONDS).alias("span_start"), "channel", "forecast",
+        F.when(F.col("span") <= last, F.col("hits")).alias("hits"))
+
+
 # ---------------------------------------------------------------- SQL statements for DuckDB
 
 PROMOTION_EFFECT_SQL = MATCHED_MESSAGES_SQL + """
