audience_flow: send each chat row over the network once

Symptom: the report shuffled 518 MB for a 78 MB chat table. All rows were shuffled three times: to drop repeated deliveries, to order each sender's messages, and to join each message with the last one of the slot before.
Evidence: in the executed plan, three exchanges carried all 2.3 million rows. The join's null-safe keys did not match the partitioning that the window had left, so both of its sides were shuffled and sorted again.
Fix: with_previous now looks up only the first row of each slot among the edge rows of the sender's slots, without a join; leader_changes and subscription_changes use it too. Repeated deliveries are equal rows, which never make a move, so they need no shuffle of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 455 s, shuffle 5.48 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 436 MB; at 6 GB of input CPU 2817 -> 1713 s, shuffle 34.21 -> 15.47 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 669 -> 445 s, shuffle 5.48 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 352 -> 436 MB.

@@ -2,10 +2,9 @@
 
 A window function ordered over a whole table runs in a single task.  These
 helpers split the ordering into buckets (a day, a block of offsets): each
-bucket is ordered in its own task, and a small table with one row per bucket
-carries the last value of each bucket over to the next non-empty one.  The
-per-bucket table is ordered as a whole, but it has one row per bucket, not
-per record.
+bucket is ordered in its own task, and only what lies at the edges of buckets is
+ordered as a whole, to carry the last value of each bucket over to the next
+non-empty one.
 """
 
 from __future__ import annotations
@@ -27,29 +26,19 @@ def with_previous(df: DataFrame, partition: Sequence[str], order: Sequence[str],
     Rows are ordered by ``order`` within ``partition``; ``bucket`` must be
     non-decreasing along that order (for example the day of a timestamp
     that is the first order column).  The first row of a partition gets NULLs.
-    The bucket's last rows are taken from the same ordered pass, so the
-    input is read and shuffled once.
+    Rows inside a bucket stay where they were ordered.  Only the first and last
+    rows of each bucket are shuffled once more, to find what precedes a first row.
+    Rows of equal order share a rank, so each row is on one side of that divide.
     """
-    part = list(partition)
-    w_in = Window.partitionBy(*part, "_bucket").orderBy(*_cols(order))
-    inner = (df.withColumn("_bucket", bucket)
-             .withColumn("_rn", F.row_number().over(w_in))
-             .withColumn("_is_last", F.lead(F.lit(1)).over(w_in).isNull()))
-    for c in carry:
-        inner = inner.withColumn(prefix + c, F.lag(c).over(w_in))
-    last = inner.where("_is_last").select(*part, "_bucket", F.struct(*[F.col(c).alias(f"_c_{c}") for c in carry])
-                                          .alias("_last"))
-    w_b = Window.partitionBy(*part).orderBy("_bucket")
-    carried = (last.withColumn("_carry", F.lag("_last").over(w_b))
-               .select(*[F.col(k).alias(f"_k_{k}") for k in [*part, "_bucket"]], "_carry"))
-    # Null-safe keys: no inferred IS NOT NULL filter reaches one branch only,
-    # so both branches keep the same subtree and share its shuffle.
-    keys = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*part, "_bucket"]]
-    out = inner.join(carried, keys, "left").drop(*[f"_k_{k}" for k in [*part, "_bucket"]])
-    for c in carry:
-        out = out.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col(f"_carry._c_{c}"))
-                             .otherwise(F.col(prefix + c)))
-    return out.drop("_bucket", "_rn", "_is_last", "_carry")
+    in_bucket = Window.partitionBy(*partition, "_bucket").orderBy(*_cols(order))
+    across = Window.partitionBy(*partition).orderBy("_bucket", *_cols(order))
+    ranked = (df.withColumn("_bucket", bucket)
+              .withColumn("_rank", F.rank().over(in_bucket))
+              .withColumn("_is_last", F.lead(F.lit(1)).over(in_bucket).isNull()))
+    inside = ranked.withColumns({prefix + c: F.lag(c).over(in_bucket) for c in carry}).where("_rank > 1")
+    edges = ranked.where("_rank = 1 OR _is_last")
+    first = edges.withColumns({prefix + c: F.lag(c).over(across) for c in carry}).where("_rank = 1")
+    return inside.unionByName(first).drop("_bucket", "_rank", "_is_last")
 
 
 def fill_forward(df: DataFrame, order: Sequence[str], value: str, bucket: Column,

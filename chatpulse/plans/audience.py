@@ -95,11 +95,12 @@ def audience_flow(spark: SparkSession, data_dir: str, gap_s: int = VISIT_GAP_SEC
     """Where people go on to chat: moves from one channel to another less than ``gap_s`` seconds later.
 
     A sender's messages are put in order by slots of ``gap_s`` seconds, so that
-    someone who writes a lot keeps many tasks busy.  Repeated deliveries count once.
+    someone who writes a lot keeps many tasks busy.  Repeated deliveries are equal
+    rows: they stand next to each other in that order, in one channel, and add no move.
     """
     gap = gap_s * W.MICROS_PER_SECOND
     chat = tables.chat_lines(spark, data_dir).select(
-        "msg_id", "sender", "channel", F.unix_micros("ts").alias("us")).dropDuplicates(["msg_id"])
+        "msg_id", "sender", "channel", F.unix_micros("ts").alias("us"))
     ordered = sq.with_previous(chat, ["sender"], ["us", "msg_id"], ["channel", "us"], F.floor(F.col("us") / F.lit(gap)))
     moves = ordered.where((F.col("prev_channel") != F.col("channel")) & (F.col("us") - F.col("prev_us") < gap))
     by_person = moves.groupBy(F.col("prev_channel").alias("from_channel"), F.col("channel").alias("to_channel"),

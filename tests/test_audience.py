@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from chatpulse.operators.visits import add_covering, visits
 from chatpulse.plans import audience as aq
+from chatpulse.sources import tables
 from tests.conftest import assert_same_rows, data_dir, duck_connection, duck_rows, spark_rows
 from tests.test_subscribed import brute_subscriptions
 
@@ -68,3 +69,12 @@ def test_points_get_the_sum_of_the_intervals_that_cover_them(spark, spans, asked
     got = add_covering(points, intervals, ["key"], "t", ["amount"], slot_s=10).collect()
     assert {r.id: r.amount for r in got} == {
         i: sum(x for k2, a, n, x in spans if k2 == k and a < t <= a + n) for i, (k, t) in enumerate(asked)}
+
+
+def test_repeated_deliveries_add_no_move(spark, tmp_path):
+    """Made-up chat: copies lie in other files than their originals, also at the edges of half-hour slots."""
+    rows = [(i, START + dt.timedelta(minutes=m), c, "ann", None, None, None)
+            for i, (m, c) in enumerate([(0, "#a"), (29, "#b"), (31, "#a"), (31, "#b"), (61, "#a"), (70, "#a")])]
+    for part in (rows, rows[1:], rows[:4]):
+        spark.createDataFrame(part, tables.CHAT_LINES).write.mode("append").parquet(f"{tmp_path}/chat_lines.parquet")
+    assert spark_rows(aq.audience_flow(spark, str(tmp_path))) == [("#a", "#b", 2, 1, 1.0), ("#b", "#a", 1, 1, 1.0)]

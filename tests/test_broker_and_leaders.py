@@ -41,6 +41,23 @@ def test_with_previous_matches_plain_lag(spark):
     assert set(spark_rows(got.select("p", "o", "prev_o"))) == want
 
 
+def test_with_previous_keeps_equal_rows_and_null_keys(spark):
+    orders = (1, 1, 2, 9, 9, 9, 30)
+    df = spark.createDataFrame([(p, o) for p in ("a", None) for o in orders], "p string, o long")
+    got = sq.with_previous(df, ["p"], ["o"], ["o"], F.floor(F.col("o") / 8))
+    want = [(p, o, prev) for p in ("a", None) for o, prev in zip(orders, (None, *orders))]
+    assert spark_rows(got.select("p", "o", "prev_o")) == sorted(want, key=repr)
+
+
+def test_with_previous_shuffles_all_rows_only_once(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("p"), F.col("id").alias("o"))
+    got = sq.with_previous(df, ["p"], ["o"], ["o"], F.floor(F.col("o") / 8))
+    got.collect()
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Join" not in plan
+    assert plan.count("ReusedExchange") == 1 and plan.count("- Exchange hashpartitioning") == 2
+
+
 def test_fill_forward_carries_over_empty_buckets(spark):
     rows = [(1, 10), (2, None), (15, None), (16, 20), (33, None), (50, None)]
     df = spark.createDataFrame(rows, "t long, v long")
