@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatpulse.session import read_folders
+
 
 def write_by_topic(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write records into one folder per value of their ``topic`` column.
@@ -34,7 +36,7 @@ def read_topics(spark: SparkSession, path: str, schema: T.StructType,
     ``schema`` must hold a ``topic`` string column, so topic names that look
     like numbers stay strings.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = read_folders(spark, path, schema)
     if topics is not None:
         df = df.where(F.col("topic").isin(topics))
     return df.select(*schema.fieldNames())

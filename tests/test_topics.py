@@ -27,3 +27,17 @@ def test_existing_output_is_never_replaced(spark, tmp_path):
     topics.write_by_topic(df, path)
     with pytest.raises(Exception):
         topics.write_by_topic(df, path)
+
+
+def test_many_topic_folders_are_listed_by_few_tasks(spark, tmp_path):
+    df = spark.range(50).selectExpr("'t' || id AS topic", "'k' AS key", "'v' AS value", "timestamp_seconds(id) AS timestamp")
+    topics.write_by_topic(df, str(tmp_path / "topics"))
+    spark.sparkContext.setJobGroup("listing", "list the topic folders")
+    try:
+        got = topics.read_topics(spark, str(tmp_path / "topics"), tables.ENVELOPE)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(status.getStageInfo(s).numTasks <= 8 for s in stages)
+    assert spark_rows(got) == spark_rows(df)
