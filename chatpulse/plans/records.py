@@ -89,8 +89,8 @@ def message_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leader, hit and message records for every sampling window (not written)."""
-    summary = materialized(tl.channel_summary(wq.tallies(ChatHistory(spark, data_dir))))
-    return summary_records(summary)
+    summary = tl.channel_summary(wq.tallies(ChatHistory(spark, data_dir)))
+    return summary_records(materialized(summary.select("window_end", "channel", "messages", "hits")))
 
 
 def window_result_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

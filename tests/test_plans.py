@@ -43,3 +43,10 @@ def test_subscription_is_broadcast(spark):
 def test_multi_output_queries_do_not_rescan_chat(spark):
     for df in (rq.window_records(spark, data_dir("sf0.01")), wq.history_report(spark, data_dir("sf0.01"))):
         assert "chat_lines" not in plan_of(df)
+
+
+def test_window_records_count_without_sorting(spark, monkeypatch):
+    summaries = []
+    monkeypatch.setattr(rq, "materialized", lambda df: summaries.append(df) or df)
+    rq.window_records(spark, data_dir("sf0.01"))
+    assert "Sort" not in summaries[0]._jdf.queryExecution().executedPlan().toString()
