@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from chatpulse.sources import tables, topics
+from chatpulse.streaming import jobs
 from tests.conftest import spark_rows
 
 
@@ -41,3 +42,16 @@ def test_many_topic_folders_are_listed_by_few_tasks(spark, tmp_path):
     stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
     assert stages and all(status.getStageInfo(s).numTasks <= 8 for s in stages)
     assert spark_rows(got) == spark_rows(df)
+
+
+def test_routed_chat_is_counted_once_over_all_batches(spark, tmp_path, caplog):
+    """Also where no row of a micro-batch has a text."""
+    source = str(tmp_path / "chat")
+    for text in ("CAST(NULL AS STRING)", "'hi'"):
+        spark.range(5, numPartitions=1).selectExpr(
+            "id AS msg_id", "timestamp_seconds(id) AS ts", "'#c' AS channel", "'ann' AS sender", "'ann' AS login",
+            "'host' AS hostname", f"{text} AS text").write.mode("append").parquet(source)
+    caplog.set_level("INFO", jobs.__name__)
+    got = jobs.run_routing(spark, source, str(tmp_path / "out"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    assert got.count() == 5 and spark.read.parquet(str(tmp_path / "out/null_text")).count() == 5
+    assert [r.args for r in caplog.records if "routing stream" in r.msg] == [{"rows": 10, "null_text": 5}]
