@@ -30,20 +30,44 @@ def test_existing_output_is_never_replaced(spark, tmp_path):
         topics.write_by_topic(df, path)
 
 
-def test_many_topic_folders_are_listed_by_few_tasks(spark, tmp_path):
-    df = spark.range(50).selectExpr("'t' || id AS topic", "'k' AS key", "'v' AS value", "timestamp_seconds(id) AS timestamp")
-    topics.write_by_topic(df, str(tmp_path / "topics"))
+def most_tasks(spark, run):
+    """What ``run`` returns, and the tasks of the largest listing of folders that it took."""
+    listings = []
+    status = spark.sparkContext.statusTracker()
     spark.sparkContext.setJobGroup("listing", "list the topic folders")
     try:
-        got = topics.read_topics(spark, str(tmp_path / "topics"), tables.ENVELOPE)
+        got = run()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    status = spark.sparkContext.statusTracker()
-    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
-    assert stages and all(status.getStageInfo(s).numTasks <= 8 for s in stages)
+    for job in status.getJobIdsForGroup("listing"):
+        listings += [status.getStageInfo(s).numTasks for s in status.getJobInfo(job).stageIds]
+    return got, max(listings)
+
+
+def test_many_topic_folders_are_listed_by_few_tasks(spark, tmp_path):
+    df = spark.range(50).selectExpr("'t' || id AS topic", "'k' AS key", "'v' AS value", "timestamp_seconds(id) AS timestamp")
+    path = str(tmp_path / "topics")
+    topics.write_by_topic(df, path)
+    got, tasks = most_tasks(spark, lambda: topics.read_topics(spark, path, tables.ENVELOPE))
+    assert tasks <= 8
     assert spark_rows(got) == spark_rows(df)
 
 
+def test_routed_chat_is_read_back_from_many_topics_by_few_tasks(spark, tmp_path, caplog):
+    chat = spark.range(100).selectExpr(
+        "id AS msg_id", "timestamp_seconds(id) AS ts", "'#c' || id % 50 AS channel", "'ann' AS sender", "'ann' AS login",
+        "'host' AS hostname", "CASE WHEN id % 10 > 0 THEN 'hi' END AS text")
+    source, out = str(tmp_path / "chat"), str(tmp_path / "out")
+    chat.write.parquet(source)
+    caplog.set_level("INFO", jobs.__name__)
+    got, tasks = most_tasks(spark, lambda: jobs.run_routing(spark, source, out, str(tmp_path / "checkpoint")))
+    assert tasks <= 8
+    assert spark_rows(got) == spark_rows(chat.where("text IS NOT NULL").selectExpr(
+        "substr(channel, 2) AS topic", "channel AS key", "text AS value", "ts AS timestamp"))
+    assert spark.read.parquet(f"{out}/null_text").count() == 10
+    assert [r.args for r in caplog.records if "routing stream" in r.msg] == [{"rows": 100, "null_text": 10}]
+
+
 def test_routed_chat_is_counted_once_over_all_batches(spark, tmp_path, caplog):
     """Also where no row of a micro-batch has a text."""
     source = str(tmp_path / "chat")
